@@ -29,25 +29,27 @@ def avro_value_decoder(registry: Registry, topic: str, fields=None, defaults=Non
     return avro_decoder(registry.value_ids(topic), fields or VALUE_FIELDS, defaults)
 
 
-def avro_typed(raw: DataFrame, registry: Registry, topic: str) -> DataFrame:
+def avro_typed(raw: DataFrame, registry: Registry, topic: str, keep_raw: bool = False) -> DataFrame:
     """Classify and decode every raw record of an Avro topic.
 
-    Columns: ``topic, partition, offset, status, reason, id, detail, ts``.
-    Values of any registered version are read with the ``detail`` field only.
-    Copies of a record stay copies; see ``valid_records``.
+    Columns: ``topic, partition, offset, status, reason, id, detail, ts``, and
+    the raw ``key, value`` with ``keep_raw``. Values of any registered version
+    are read with the ``detail`` field only. Copies of a record stay copies;
+    see ``valid_records``.
     """
-    df = _decoded(raw, avro_key_decoder(registry, topic), avro_value_decoder(registry, topic))
-    return typed_from_decoded(df)
+    df = _decoded(raw, avro_key_decoder(registry, topic), avro_value_decoder(registry, topic), keep_raw)
+    return typed_from_decoded(df, keep_raw)
 
 
-def _decoded(raw: DataFrame, kdec, vdec) -> DataFrame:
+def _decoded(raw: DataFrame, kdec, vdec, keep_raw: bool = False) -> DataFrame:
     return raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                       kdec(F.col("key")).alias("_k"), vdec(F.col("value")).alias("_v"),
                       F.col("key").isNull().alias("_key_null"),
-                      F.col("value").isNull().alias("_value_null"))
+                      F.col("value").isNull().alias("_value_null"),
+                      *(["key", "value"] if keep_raw else []))
 
 
-def typed_from_decoded(df: DataFrame) -> DataFrame:
+def typed_from_decoded(df: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Status, reason, id and detail from decoded key and value structs."""
     k, v = F.col("_k"), F.col("_v")
     reason = (F.when(F.col("_key_null"), F.lit("no_key"))
@@ -61,7 +63,7 @@ def typed_from_decoded(df: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "status", "reason",
                     F.when(F.col("status") != "bad", k.getField("id")).alias("id"),
                     F.when(F.col("status") == "ok", v.getField("detail")).alias("detail"),
-                    "ts"))
+                    "ts", *(["key", "value"] if keep_raw else [])))
 
 
 def valid_records(typed: DataFrame, columns: list[str], tombstones: bool = False) -> DataFrame:
@@ -118,18 +120,18 @@ def avro_evolved(raw: DataFrame, registry: Registry, topic: str) -> DataFrame:
                                version_of[v.getField("schema_id")].alias("writer_version"), "ts")
 
 
-def json_typed(raw: DataFrame, salt: str) -> DataFrame:
+def json_typed(raw: DataFrame, salt: str, keep_raw: bool = False) -> DataFrame:
     """Classify and decode every raw record of a JSON order topic.
 
     Columns: ``topic, partition, offset, status, reason, id, detail, deleted,
-    ts``. ``reason`` is ``key`` when the key does not decode, else ``value``.
+    ts, has_id``. ``reason`` is ``key`` when the key does not decode, else ``value``.
     A key without an ``id`` gets a fresh UUID derived from ``salt`` and the
     record's identity, so copies of a record agree on it.
     """
     k = json_codec.parse_key(F.col("key"))
     v = json_codec.parse_value(F.col("value"))
     df = raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
-                    k.alias("_k"), v.alias("_v"))
+                    k.alias("_k"), v.alias("_v"), *(["key", "value"] if keep_raw else []))
     key_bad = F.col("_k.status") == "bad"
     status = F.when(key_bad, "bad").otherwise(F.col("_v.status"))
     reason = F.when(key_bad, "key").when(F.col("_v.status") == "bad", "value")
@@ -141,4 +143,5 @@ def json_typed(raw: DataFrame, salt: str) -> DataFrame:
                     F.when(F.col("status") == "ok", F.col("_v.detail")).alias("detail"),
                     F.when(F.col("status") == "ok", F.lit(False))
                     .when(F.col("status") == "tombstone", F.lit(True)).alias("deleted"),
-                    "ts"))
+                    "ts", F.when(F.col("status") != "bad", F.col("_k.has_id")).alias("has_id"),
+                    *(["key", "value"] if keep_raw else [])))

@@ -33,11 +33,11 @@ class Feeds:
     def raw(self, feed: str) -> DataFrame:
         return read_feed(self.spark, self.base, feed)
 
-    def typed(self, feed: str) -> DataFrame:
+    def typed(self, feed: str, keep_raw: bool = False) -> DataFrame:
         """Every record of a feed, classified (Avro or JSON typing)."""
         if feed == "json":
-            return json_typed(self.raw("json"), self.salt)
-        return avro_typed(self.raw(feed), self.registry, AVRO_FEEDS[feed])
+            return json_typed(self.raw("json"), self.salt, keep_raw)
+        return avro_typed(self.raw(feed), self.registry, AVRO_FEEDS[feed], keep_raw)
 
     def valid(self, feed: str, with_detail: bool = True, tombstones: bool = False) -> DataFrame:
         """Valid records of an Avro feed, one row per record identity:
@@ -53,9 +53,3 @@ class Feeds:
 
     def out_dir(self, name: str, out: str | None = None) -> str:
         return out or new_run_dir(self.spark, name)
-
-
-def quarantine(typed: DataFrame, raw_cols: bool = False) -> DataFrame:
-    """Bad records of a typed frame with their reason, one row per identity."""
-    cols = ["topic", "partition", "offset", "reason"]
-    return typed.where(F.col("status") == "bad").select(*cols).distinct()

@@ -85,3 +85,36 @@ def append_stream(df: DataFrame, out_path: str, checkpoint: str, trigger_once: b
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def append_new_records(out_path: str, identity: list[str]):
+    """A ``foreachBatch`` writer that appends each record identity only once.
+
+    Each micro-batch drops repeated deliveries, removes identities already in
+    the output folder, and writes what is left under its own batch id. A batch
+    replayed after a failure overwrites its own folder, so the folder ends up
+    with every record exactly once whatever stops and restarts happen.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.distinct()
+        try:
+            existing = (spark.read.parquet(out_path)
+                        .where(F.col("batch") != F.lit(batch_id)).select(*identity))
+            fresh = fresh.join(existing, identity, "left_anti")
+        except Exception as exc:  # the first batch finds no folder yet
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+        fresh.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return write
+
+
+def append_stream_once_per_record(df: DataFrame, out_path: str, checkpoint: str,
+                                  identity: tuple = ("topic", "partition", "offset"), trigger_once: bool = True):
+    """Stream ``df`` into ``out_path`` so each record identity lands exactly once."""
+    writer = (df.writeStream.foreachBatch(append_new_records(out_path, list(identity)))
+              .option("checkpointLocation", checkpoint))
+    if trigger_once:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
