@@ -124,3 +124,73 @@ def events_window_stats(spark: SparkSession, base: str, seconds: int = 43200,
     st = window_stats(orders, diags, seconds, as_of)
     return st.select(F.col("left_count").alias("order_count"), F.col("right_count").alias("diagnostic_count"),
                      F.col("matches").alias("probe_matches"), F.col("mean").alias("probe_mean"))
+
+
+# -- reference SQL ------------------------------------------------------------
+# The same results stated in plain SQL over the ``events`` table (DuckDB
+# dialect), used to check the jobs above row for row.
+
+EVENT_FEEDS_SQL = """
+WITH f AS (
+  SELECT CASE event_type WHEN 'purchase' THEN 'order' WHEN 'click' THEN 'diagnostic' ELSE 'attribute' END AS feed,
+         event_id, CAST(user_id AS VARCHAR) AS id, CAST(ts AS TIMESTAMP) AS ts, event_id AS seq,
+         CASE WHEN event_type = 'error' THEN NULL ELSE [
+           CASE event_type WHEN 'purchase' THEN 1 WHEN 'click' THEN 2 ELSE 3 END,
+           CASE WHEN event_id BETWEEN -2147483648 AND 2147483647 THEN CAST(event_id AS INTEGER) END,
+           CASE WHEN value IS NULL OR isnan(value) OR value < -2147483648 OR value >= 2147483648 THEN NULL
+                ELSE CAST(floor(value) AS INTEGER) END] END AS detail,
+         event_type = 'error' AS deleted
+  FROM events WHERE event_type IN ('purchase', 'click', 'signup', 'error')),
+o AS (SELECT row_number() OVER () AS oid, * FROM f WHERE feed = 'order' AND id IS NOT NULL AND ts IS NOT NULL),
+d AS (SELECT * FROM f WHERE feed = 'diagnostic' AND id IS NOT NULL AND ts IS NOT NULL),
+a AS (SELECT * FROM f WHERE feed = 'attribute' AND id IS NOT NULL AND ts IS NOT NULL)
+"""
+
+EVENTS_FEED_SPLIT_SQL = EVENT_FEEDS_SQL + """
+SELECT feed, event_id, id, ts, seq, detail, deleted FROM f
+"""
+
+EVENTS_LIVE_ATTRIBUTES_SQL = EVENT_FEEDS_SQL + """
+SELECT id, detail, ts, seq FROM a
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, ts DESC) = 1 AND NOT deleted
+"""
+
+EVENTS_INTERVAL_JOIN_MINUTE_SQL = EVENT_FEEDS_SQL + """
+SELECT o.id, o.event_id AS order_event_id, d.event_id AS diagnostic_event_id, o.ts AS order_ts,
+       d.ts AS diagnostic_ts, greatest(o.ts, d.ts) AS ts
+FROM o JOIN d ON o.id = d.id AND d.ts BETWEEN o.ts - INTERVAL 60 SECOND AND o.ts + INTERVAL 60 SECOND
+"""
+
+EVENTS_ASOF_ENRICH_SQL = EVENT_FEEDS_SQL + """,
+v AS (SELECT o.oid, a.detail AS adetail, a.deleted AS adeleted FROM o JOIN a ON o.id = a.id AND a.ts <= o.ts
+      QUALIFY row_number() OVER (PARTITION BY o.oid ORDER BY a.ts DESC, a.seq DESC) = 1)
+SELECT o.id, o.event_id, o.ts, coalesce(NOT v.adeleted, false) AS has_attribute,
+       CASE WHEN coalesce(NOT v.adeleted, false) THEN v.adetail ELSE o.detail END AS detail
+FROM o LEFT JOIN v ON o.oid = v.oid
+"""
+
+EVENTS_CORRELATE_ENRICH_DAY_SQL = EVENT_FEEDS_SQL + """,
+m AS (SELECT row_number() OVER () AS mid, o.id, o.event_id AS order_event_id, d.event_id AS diagnostic_event_id,
+             greatest(o.ts, d.ts) AS ts
+      FROM o JOIN d ON o.id = d.id AND d.ts BETWEEN o.ts - INTERVAL 1 DAY AND o.ts + INTERVAL 1 DAY),
+v AS (SELECT m.mid, a.detail AS adetail, a.deleted AS adeleted FROM m JOIN a ON m.id = a.id AND a.ts <= m.ts
+      QUALIFY row_number() OVER (PARTITION BY m.mid ORDER BY a.ts DESC, a.seq DESC) = 1)
+SELECT m.id, m.order_event_id, m.diagnostic_event_id, m.ts, coalesce(NOT v.adeleted, false) AS has_attribute,
+       CASE WHEN coalesce(NOT v.adeleted, false) THEN v.adetail ELSE CAST(range(1, 250) AS INTEGER[]) END AS detail
+FROM m LEFT JOIN v ON m.mid = v.mid
+"""
+
+EVENTS_WINDOW_STATS_SQL = EVENT_FEEDS_SQL + """,
+ow AS (SELECT * FROM o WHERE ts BETWEEN TIMESTAMP '2024-01-30 00:00:00' - INTERVAL 43200 SECOND
+                              AND TIMESTAMP '2024-01-30 00:00:00'),
+c AS (
+  SELECT CAST((SELECT count(*) FROM ow) AS BIGINT) AS order_count,
+         CAST((SELECT count(*) FROM d WHERE ts BETWEEN TIMESTAMP '2024-01-30 00:00:00' - INTERVAL 43200 SECOND
+                                              AND TIMESTAMP '2024-01-30 00:00:00') AS BIGINT) AS diagnostic_count,
+         CAST((SELECT count(*) FROM ow JOIN d ON ow.id = d.id
+               AND d.ts BETWEEN TIMESTAMP '2024-01-30 00:00:00' - INTERVAL 86400 SECOND
+                            AND TIMESTAMP '2024-01-30 00:00:00' + INTERVAL 43200 SECOND) AS BIGINT) AS probe_matches)
+SELECT order_count, diagnostic_count, probe_matches,
+       CASE WHEN order_count > 0 THEN CAST(probe_matches AS DOUBLE) / order_count END AS probe_mean
+FROM c
+"""

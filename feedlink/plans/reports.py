@@ -152,3 +152,43 @@ def copartition_check(spark: SparkSession, base: str) -> DataFrame:
     per_id = records.groupBy("id").agg(F.array_sort(F.collect_set("partition")).alias("partitions"),
                                        F.count(F.lit(1)).alias("records"))
     return per_id.where(F.size("partitions") > 1)
+
+
+# -- reference SQL ------------------------------------------------------------
+# Byte-level reports stated in plain SQL over the landed tables (DuckDB
+# dialect), used to check the jobs above row for row.
+
+TOPIC_RECORDS_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM (
+    SELECT * FROM order_topic UNION ALL SELECT * FROM diagnostic_topic
+    UNION ALL SELECT * FROM attribute_topic UNION ALL SELECT * FROM order_json_topic))
+"""
+
+LATE_RECORDS_SQL = TOPIC_RECORDS_SQL + """,
+p AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM r)
+SELECT topic, "partition", "offset", "timestamp" AS ts,
+       CAST(floor((epoch_us(prior_max) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lag_ms
+FROM p WHERE epoch_us(prior_max) - epoch_us("timestamp") > 60000000
+"""
+
+SCHEMA_ID_USAGE_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value FROM (
+    SELECT * FROM order_topic UNION ALL SELECT * FROM diagnostic_topic UNION ALL SELECT * FROM attribute_topic)),
+parts AS (
+  SELECT topic, 'key' AS part, hex(key) AS h FROM r WHERE key IS NOT NULL
+  UNION ALL SELECT topic, 'value' AS part, hex(value) AS h FROM r WHERE value IS NOT NULL),
+ids AS (
+  SELECT topic, part,
+         CASE WHEN length(h) >= 10 AND substr(h, 1, 2) = '00'
+              THEN CAST(CASE WHEN CAST(('0x' || substr(h, 3, 8)) AS BIGINT) >= 2147483648
+                             THEN CAST(('0x' || substr(h, 3, 8)) AS BIGINT) - 4294967296
+                             ELSE CAST(('0x' || substr(h, 3, 8)) AS BIGINT) END AS INTEGER) END AS schema_id
+  FROM parts)
+SELECT i.topic, i.part, i.schema_id,
+       coalesce(bool_or(s.schema_id IS NOT NULL), false) AS registered, CAST(count(*) AS BIGINT) AS records
+FROM ids i LEFT JOIN schema_subjects s ON s.schema_id = i.schema_id AND s.subject = i.topic || '-' || i.part
+GROUP BY i.topic, i.part, i.schema_id
+"""

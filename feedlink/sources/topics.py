@@ -31,17 +31,29 @@ def read_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
     return read_raw(spark, table_path(base, TOPIC_TABLES[feed]))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def stream_raw(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a raw topic log, from its earliest data.
 
-    The file source records the files it has consumed in the query's checkpoint,
-    so a restarted query resumes after the last read file. Where a Kafka
-    connector is installed, ``spark.readStream.format("kafka")`` with
-    ``startingOffsets=earliest`` yields the same columns.
+    ``path`` is a folder of Parquet files, or one file (then its folder is
+    watched for that file name). The file source records the files it has
+    consumed in the query's checkpoint, so a restarted query resumes after the
+    last read file. Where a Kafka connector is installed,
+    ``spark.readStream.format("kafka")`` with ``startingOffsets=earliest``
+    yields the same columns.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
