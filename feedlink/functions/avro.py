@@ -291,6 +291,12 @@ class _Reader:
         return pa.StructArray.from_arrays(children, names=names)
 
 
+def decode_batch(arr: pa.Array, writers: dict[int, WriterSchema], reader_fields: list[tuple[str, str]],
+                 reader_defaults: dict | None = None) -> pa.StructArray:
+    """Decode one Arrow batch of framed records (see ``avro_decoder``)."""
+    return _Reader(writers, reader_fields, dict(reader_defaults or {}))(arr)
+
+
 def decoded_type(reader_fields: list[tuple[str, str]]) -> T.StructType:
     """Spark type of a decoder's result struct."""
     return T.StructType(

@@ -65,7 +65,7 @@ def parse_key(key: Column) -> Column:
     id_text = F.regexp_extract(k, KEY_SHAPE, 1)
     parsed = F.from_json(k, "id STRING").getField("id")
     status = F.when(key.isNull(), "ok").when(shape_ok, "ok").otherwise("bad")
-    has_id = key.isNull() | (id_text != "")
+    has_id = F.when(status == "ok", key.isNull() | (id_text != ""))
     ident = F.when(key.isNull() | (status == "bad") | (id_text == "null"), F.lit(None)).otherwise(parsed)
     return F.struct(status.alias("status"), has_id.alias("has_id"), ident.alias("id"))
 

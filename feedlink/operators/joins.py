@@ -111,7 +111,8 @@ def asof_join(probes: DataFrame, versions: DataFrame, on: str, probe_time: str,
     p = probes.select(F.col(on).alias("_key"), _us(F.col(probe_time)).alias("_t"),
                       p_struct.alias("_p"))
     p = p.withColumn("_b", F.floor(F.col("_t") / bw))
-    v = versions.select(F.col(on).alias("_key"), _us(F.col(version_time)).alias("_t"),
+    # A null key matches nothing, so versions without a key are never candidates.
+    v = versions.where(F.col(on).isNotNull()).select(F.col(on).alias("_key"), _us(F.col(version_time)).alias("_t"),
                         F.col(version_seq).cast("long").alias("_s"), v_struct.alias("_v"))
     v = v.withColumn("_b", F.floor(F.col("_t") / bw))
     p_type = p.schema["_p"].dataType

@@ -1,0 +1,43 @@
+"""Jobs whose result SQL can state, compared row for row with that SQL in DuckDB."""
+
+import pytest
+
+from feedlink.plans import events, reports
+from tests.compare import duckdb_rows, norm_rows
+from tests.conftest import data_dir
+
+TOPICS = ["order_topic", "diagnostic_topic", "attribute_topic", "order_json_topic", "schema_subjects"]
+
+CASES = [
+    (events.events_feed_split, events.EVENTS_FEED_SPLIT_SQL, ["events"]),
+    (events.events_live_attributes, events.EVENTS_LIVE_ATTRIBUTES_SQL, ["events"]),
+    (events.events_interval_join, events.EVENTS_INTERVAL_JOIN_MINUTE_SQL, ["events"]),
+    (events.events_asof_enrich, events.EVENTS_ASOF_ENRICH_SQL, ["events"]),
+    (events.events_correlate_enrich_day, events.EVENTS_CORRELATE_ENRICH_DAY_SQL, ["events"]),
+    (events.events_window_stats, events.EVENTS_WINDOW_STATS_SQL, ["events"]),
+    (reports.late_record_report, reports.LATE_RECORDS_SQL, TOPICS),
+    (reports.schema_id_usage, reports.SCHEMA_ID_USAGE_SQL, TOPICS),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_equals_reference_sql(spark, sf, job, sql, tables):
+    base = data_dir(sf)
+    got = norm_rows(job(spark, base).collect())
+    want = norm_rows(duckdb_rows(sql, base, tables))
+    assert got == want
+
+
+def test_stated_counts_on_shared_tables(spark):
+    base = data_dir("sf0.01")
+    assert events.events_feed_split(spark, base).groupBy("feed").count().count() == 3
+    assert events.events_live_attributes(spark, base).count() == 79
+    asof = events.events_asof_enrich(spark, base)
+    assert (asof.count(), asof.where("has_attribute").count()) == (1981, 978)
+    day = events.events_correlate_enrich_day(spark, base)
+    assert (day.count(), day.where("has_attribute").count()) == (1782, 901)
+    counts = [events.events_interval_join(spark, base, w).count() for w in ("1 minute", "1 hour", "1 day")]
+    assert counts == [3, 62, 1782]
+    st = events.events_window_stats(spark, base).first()
+    assert (st.order_count, st.diagnostic_count, st.probe_matches) == (34, 33, 18)
