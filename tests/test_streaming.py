@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch versions across micro-batches and restarts."""
 
 import datetime as dt
+from collections import Counter
 import os
 import tempfile
 
@@ -96,8 +97,8 @@ def test_correlate_publish_stream(spark, log):
     got, out, _ = run_twice(spark, log, jobs.correlate_publish_stream)
     want = correlate.correlate_publish(spark, log[0])
     g, w = norm_rows(got.collect()), norm_rows(want.collect())
-    assert len(set(g)) == len(g)
-    assert set(g) <= set(w)
+    # Output rows of different matches can be byte-identical: compare as multisets.
+    assert not Counter(g) - Counter(w)
     # Only matches that involve records behind the lateness allowance may be missing.
     late = late_identities(spark, log[0], 1438 * 60)
     assert len(w) - len(g) <= len(late)
