@@ -13,23 +13,21 @@ Everything here is a built-in expression (regular expressions, ``from_json``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlink.schemas import PAYLOAD_LENGTH
 
+_INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _WS = r"[ \t\n\r]*"
-_INT = r"-?(?:0|[1-9][0-9]*)"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
 
 # A value object: optional "detail" holding null or an array (group 2 is the
 # text between the brackets, checked element by element below).
 VALUE_SHAPE = rf'(?s)^{_WS}\{{{_WS}(?:"detail"{_WS}:{_WS}(null|\[(.*)\]){_WS})?\}}{_WS}$'
-# An element followed by a comma; an array body plus a trailing comma must be
-# a run of these and nothing else.
-ELEMENT_COMMA = rf"{_WS}(?:{_INT}|null){_WS},"
+# Characters an array of JSON integers and nulls can be written with.
+ELEMENT_ALPHABET = r"^[0-9nul, \t\n\r-]*$"
 NULL_TEXT = rf"^{_WS}null{_WS}$"
-BLANK = rf"^{_WS}$"
 # A key object: optional "id" holding null or a JSON string.
 KEY_SHAPE = rf'^{_WS}\{{{_WS}(?:"id"{_WS}:{_WS}(null|{_JSON_STRING}){_WS})?\}}{_WS}$'
 
@@ -38,24 +36,40 @@ def _text(col: Column) -> Column:
     return F.decode(col, "UTF-8")
 
 
-def parse_value(value: Column) -> Column:
-    """struct<status, detail>: status 'ok', 'tombstone' or 'bad'."""
-    v = _text(value)
-    shape_ok = v.rlike(VALUE_SHAPE)
-    detail_text = F.regexp_extract(v, VALUE_SHAPE, 1)
-    inner = F.regexp_extract(v, VALUE_SHAPE, 2)
-    inner_ok = inner.rlike(BLANK) | (F.regexp_replace(F.concat(inner, F.lit(",")), ELEMENT_COMMA, "") == "")
-    tokens = F.regexp_extract_all(inner, F.lit(r"-?[0-9]+|null"), 0)
-    items = F.transform(tokens, lambda t: F.when(t == "null", F.lit(0)).otherwise(t.try_cast("int")))
-    in_range = ~F.exists(items, lambda x: x.isNull())
-    tombstone = value.isNull() | v.rlike(NULL_TEXT)
-    ok = shape_ok & ((detail_text == "") | (detail_text == "null") | (inner_ok & in_range))
+def parse_values(df: DataFrame, value: str = "value", out: str = "_v") -> DataFrame:
+    """Add ``out``, a struct<status, detail> parsing the JSON value column ``value``.
+
+    status is 'ok', 'tombstone' or 'bad'. The parse runs in stages (shape,
+    then the element list, then the verdict), each a projection of its own, so
+    the text is matched and the elements converted once per record even though
+    several results depend on them.
+    """
+    tmp = [f"_jv{i}" for i in range(6)]
+    text, shape_ok, detail_text, inner, items, inner_ok = tmp
+    df = df.withColumn(text, F.decode(F.col(value), "UTF-8"))
+    df = (df.withColumn(shape_ok, F.col(text).rlike(VALUE_SHAPE))
+          .withColumn(detail_text, F.regexp_extract(F.col(text), VALUE_SHAPE, 1))
+          .withColumn(inner, F.regexp_extract(F.col(text), VALUE_SHAPE, 2)))
+    # The element list may hold only digits, signs, commas, white space and the
+    # letters of null; within that alphabet the JVM's JSON reader rejects every
+    # malformed list (missing or extra commas, leading zeros, partial words) and
+    # leaves it null, as it does for numbers beyond the long range.
+    longs = F.from_json(F.concat(F.lit("["), F.col(inner), F.lit("]")), "array<bigint>")
+    df = (df.withColumn(inner_ok, F.col(inner).rlike(ELEMENT_ALPHABET))
+          .withColumn(items, F.when(F.col(inner_ok), longs)))
+    in_range = F.col(items).isNotNull() & ~F.exists(
+        F.col(items), lambda x: F.coalesce((x < F.lit(_INT_MIN)) | (x > F.lit(_INT_MAX)), F.lit(False)))
+    tombstone = F.col(value).isNull() | F.col(text).rlike(NULL_TEXT)
+    ok = F.col(shape_ok) & ((F.col(detail_text) == "") | (F.col(detail_text) == "null") | in_range)
     status = F.when(tombstone, "tombstone").when(ok, "ok").otherwise("bad")
-    detail = (F.when(status != "ok", F.lit(None))
-              .when(detail_text == "", F.array_repeat(F.lit(1), PAYLOAD_LENGTH))
-              .when(detail_text == "null", F.lit(None))
-              .otherwise(items))
-    return F.struct(status.alias("status"), detail.cast("array<int>").alias("detail"))
+    df = df.withColumn("_jv_status", status)
+    detail = (F.when(F.col("_jv_status") != "ok", F.lit(None))
+              .when(F.col(detail_text) == "", F.array_repeat(F.lit(1), PAYLOAD_LENGTH))
+              .when(F.col(detail_text) == "null", F.lit(None))
+              .otherwise(F.transform(F.col(items), lambda x: F.coalesce(
+                  F.when(x.between(_INT_MIN, _INT_MAX), x.cast("int")), F.lit(0)))))
+    df = df.withColumn(out, F.struct(F.col("_jv_status").alias("status"), detail.cast("array<int>").alias("detail")))
+    return df.drop(*tmp, "_jv_status")
 
 
 def parse_key(key: Column) -> Column:

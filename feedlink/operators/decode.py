@@ -129,9 +129,9 @@ def json_typed(raw: DataFrame, salt: str, keep_raw: bool = False) -> DataFrame:
     record's identity, so copies of a record agree on it.
     """
     k = json_codec.parse_key(F.col("key"))
-    v = json_codec.parse_value(F.col("value"))
-    df = raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
-                    k.alias("_k"), v.alias("_v"), *(["key", "value"] if keep_raw else []))
+    parsed = json_codec.parse_values(raw, "value", "_v")
+    df = parsed.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
+                       k.alias("_k"), "_v", *(["key", "value"] if keep_raw else []))
     key_bad = F.col("_k.status") == "bad"
     status = F.when(key_bad, "bad").otherwise(F.col("_v.status"))
     reason = F.when(key_bad, "key").when(F.col("_v.status") == "bad", "value")

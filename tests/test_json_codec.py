@@ -25,8 +25,7 @@ KEYS = [
 
 def test_values_match_plain_reading(spark):
     df = spark.createDataFrame([(v,) for v in VALUES], "value binary")
-    got = [tuple(r) for r in df.select(json_codec.parse_value(F.col("value")).alias("p"))
-           .select("p.status", "p.detail").collect()]
+    got = [tuple(r) for r in json_codec.parse_values(df, "value", "p").select("p.status", "p.detail").collect()]
     want = [brute.json_value(v) for v in VALUES]
     assert got == want
 
@@ -47,7 +46,7 @@ def test_encode_is_compact_and_round_trips(spark):
     assert rows[0].v == b'{"detail":[1,-2]}'
     assert (rows[1].k, rows[1].v) == (b'{"id":null}', b'{"detail":null}')
     back = spark.createDataFrame([(r.k, r.v) for r in rows], "key binary, value binary")
-    parsed = back.select(json_codec.parse_key(F.col("key")).alias("k"), json_codec.parse_value(F.col("value")).alias("v"))
+    parsed = json_codec.parse_values(back, "value", "v").select(json_codec.parse_key(F.col("key")).alias("k"), "v")
     assert [(r.k.id, r.v.detail) for r in parsed.collect()] == [("é\"x", [1, -2]), (None, None)]
 
 
