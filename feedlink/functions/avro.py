@@ -291,6 +291,41 @@ class _Reader:
         return pa.StructArray.from_arrays(children, names=names)
 
 
+class FieldDecoder:
+    """A picklable decoder of one binary column for ``decode_columns``."""
+
+    def __init__(self, writers: dict[int, WriterSchema], reader_fields: list[tuple[str, str]],
+                 reader_defaults: dict | None = None):
+        self.reader = _Reader(writers, reader_fields, dict(reader_defaults or {}))
+        self.spark_type = decoded_type(reader_fields)
+
+
+def decode_columns(df, decoders: dict[str, tuple[str, FieldDecoder]], keep: list[str]):
+    """Decode binary columns of ``df`` in Arrow batches, once per record.
+
+    ``decoders`` maps an output name to (input column, decoder); each output is
+    the decoder's result struct. ``keep`` names the input columns passed
+    through unchanged. This runs as ``mapInArrow``: filters on the decoded
+    fields stay above it, so a record is never decoded twice, while the
+    caller is free to filter and prune the input before it.
+    """
+    from pyspark.sql import types as T  # local: keeps the module importable without a session
+
+    inputs = sorted({col for col, _ in decoders.values()} | set(keep))
+    fields = [df.schema[c] for c in keep]
+    out_schema = T.StructType(fields + [T.StructField(name, dec.spark_type) for name, (_, dec) in decoders.items()])
+    plan = [(name, col, dec.reader) for name, (col, dec) in decoders.items()]
+    keep_cols = list(keep)
+
+    def run(batches):
+        for batch in batches:
+            arrays = [batch.column(c) for c in keep_cols]
+            arrays += [reader(batch.column(col)) for _, col, reader in plan]
+            yield pa.RecordBatch.from_arrays(arrays, names=keep_cols + [name for name, _, _ in plan])
+
+    return df.select(*inputs).mapInArrow(run, out_schema)
+
+
 def decode_batch(arr: pa.Array, writers: dict[int, WriterSchema], reader_fields: list[tuple[str, str]],
                  reader_defaults: dict | None = None) -> pa.StructArray:
     """Decode one Arrow batch of framed records (see ``avro_decoder``)."""

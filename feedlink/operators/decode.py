@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlink.functions import json_codec
-from feedlink.functions.avro import avro_decoder
+from feedlink.functions.avro import FieldDecoder, avro_decoder, decode_columns
 from feedlink.functions.keys import hashed_uuid
 from feedlink.sources.registry import Registry
 
@@ -22,11 +22,16 @@ VALUE_FIELDS = [("detail", "array_int")]
 
 
 def avro_key_decoder(registry: Registry, topic: str):
+    """Column function decoding a topic's framed keys (for single-column use)."""
     return avro_decoder(registry.key_ids(topic), KEY_FIELDS)
 
 
-def avro_value_decoder(registry: Registry, topic: str, fields=None, defaults=None):
-    return avro_decoder(registry.value_ids(topic), fields or VALUE_FIELDS, defaults)
+def key_decoder(registry: Registry, topic: str) -> FieldDecoder:
+    return FieldDecoder(registry.key_ids(topic), KEY_FIELDS)
+
+
+def value_decoder(registry: Registry, topic: str, fields=None, defaults=None) -> FieldDecoder:
+    return FieldDecoder(registry.value_ids(topic), fields or VALUE_FIELDS, defaults)
 
 
 def avro_typed(raw: DataFrame, registry: Registry, topic: str, keep_raw: bool = False) -> DataFrame:
@@ -37,16 +42,17 @@ def avro_typed(raw: DataFrame, registry: Registry, topic: str, keep_raw: bool =
     are read with the ``detail`` field only. Copies of a record stay copies;
     see ``valid_records``.
     """
-    df = _decoded(raw, avro_key_decoder(registry, topic), avro_value_decoder(registry, topic), keep_raw)
+    df = _decoded(raw, key_decoder(registry, topic), value_decoder(registry, topic), keep_raw)
     return typed_from_decoded(df, keep_raw)
 
 
-def _decoded(raw: DataFrame, kdec, vdec, keep_raw: bool = False) -> DataFrame:
-    return raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
-                      kdec(F.col("key")).alias("_k"), vdec(F.col("value")).alias("_v"),
-                      F.col("key").isNull().alias("_key_null"),
-                      F.col("value").isNull().alias("_value_null"),
-                      *(["key", "value"] if keep_raw else []))
+def _decoded(raw: DataFrame, kdec: FieldDecoder, vdec: FieldDecoder, keep_raw: bool = False) -> DataFrame:
+    """Raw records with their decoded key ``_k`` and value ``_v`` structs."""
+    keep = ["topic", "partition", "offset", "ts", "_key_null", "_value_null"] + (["key", "value"] if keep_raw else [])
+    df = raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
+                    F.col("key").isNull().alias("_key_null"), F.col("value").isNull().alias("_value_null"),
+                    F.col("key").alias("_kb"), F.col("value").alias("_vb"), *(["key", "value"] if keep_raw else []))
+    return decode_columns(df, {"_k": ("_kb", kdec), "_v": ("_vb", vdec)}, keep)
 
 
 def typed_from_decoded(df: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -108,8 +114,7 @@ def avro_evolved(raw: DataFrame, registry: Registry, topic: str) -> DataFrame:
     versions = registry.ids_for(subject)
     version_of = F.create_map(*[x for sid, s in sorted(versions.items())
                                 for x in (F.lit(sid), F.lit(s.version))])
-    df = _decoded(raw, avro_key_decoder(registry, topic),
-                  avro_value_decoder(registry, topic, fields, defaults))
+    df = _decoded(raw, key_decoder(registry, topic), value_decoder(registry, topic, fields, defaults))
     extra = [name for name, _ in fields if name != "detail"]
     k, v = F.col("_k"), F.col("_v")
     ok = (~F.col("_key_null") & ~F.col("_value_null") & k.getField("error").isNull()

@@ -39,10 +39,16 @@ class Feeds:
             return json_typed(self.raw("json"), self.salt, keep_raw)
         return avro_typed(self.raw(feed), self.registry, AVRO_FEEDS[feed], keep_raw)
 
-    def valid(self, feed: str, with_detail: bool = True, tombstones: bool = False) -> DataFrame:
+    def valid(self, feed: str, with_detail: bool = True, tombstones: bool = False, where=None) -> DataFrame:
         """Valid records of an Avro feed, one row per record identity:
-        ``id, partition, offset, ts[, detail][, deleted]``."""
-        return avro_feed(self.raw(feed), self.registry, AVRO_FEEDS[feed], tombstones, with_detail)
+        ``id, partition, offset, ts[, detail][, deleted]``.
+
+        ``where`` is a condition on the raw columns applied before decoding
+        (for example a time range on ``timestamp``), so that it reaches the scan
+        and only matching records are decoded.
+        """
+        raw = self.raw(feed) if where is None else self.raw(feed).where(where)
+        return avro_feed(raw, self.registry, AVRO_FEEDS[feed], tombstones, with_detail)
 
     def attribute_versions(self) -> DataFrame:
         """Attribute versions: valid records and deletes (valid key, null value)."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlink.functions.avro import frame_schema_id
-from feedlink.operators.decode import avro_key_decoder
+from feedlink.functions.avro import decode_columns, frame_schema_id
+from feedlink.operators.decode import key_decoder
 from feedlink.plans.common import Feeds
 from feedlink.schemas import AVRO_FEEDS
 from feedlink.sources.topics import append_batch
@@ -143,9 +143,9 @@ def copartition_check(spark: SparkSession, base: str) -> DataFrame:
     feeds = Feeds(spark, base)
     frames = []
     for f in AVRO_FEED_NAMES:
-        kdec = avro_key_decoder(feeds.registry, AVRO_FEEDS[f])
-        raw = feeds.raw(f).where(F.col("key").isNotNull())
-        k = raw.select("topic", "partition", "offset", kdec(F.col("key")).alias("_k"))
+        raw = feeds.raw(f).where(F.col("key").isNotNull()).select("topic", "partition", "offset", "key")
+        k = decode_columns(raw, {"_k": ("key", key_decoder(feeds.registry, AVRO_FEEDS[f]))},
+                           ["topic", "partition", "offset"])
         frames.append(k.where(F.col("_k.error").isNull()).select(
             "topic", "partition", "offset", F.col("_k.id").alias("id")))
     records = _union(frames).distinct()
