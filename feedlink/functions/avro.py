@@ -84,7 +84,9 @@ def _zigzag(u: int) -> int:
 
 
 def _binary_parts(arr: pa.Array):
-    """Offsets, data bytes and a NumPy view of the data of a binary array."""
+    """Offsets (from 0), bytes and a NumPy view of exactly this array's values."""
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
     if arr.type == pa.large_binary():
         otype = np.int64
     elif arr.type == pa.binary():
@@ -92,28 +94,72 @@ def _binary_parts(arr: pa.Array):
     else:
         arr = arr.cast(pa.large_binary())
         otype = np.int64
-    bufs = arr.buffers()
     n = len(arr)
-    offsets = np.frombuffer(bufs[1], dtype=otype)[arr.offset: arr.offset + n + 1].astype(np.int64) \
-        if bufs[1] is not None else np.zeros(n + 1, dtype=np.int64)
-    data_buf = bufs[2]
-    raw = data_buf.to_pybytes() if data_buf is not None else b""
-    data = np.frombuffer(raw, dtype=np.uint8)
-    return offsets, raw, data
-
-
-def _strings(values: list) -> pa.Array:
-    """UTF-8 strings from raw bytes; invalid sequences become U+FFFD."""
-    arr = pa.array(values, type=pa.binary())
+    bufs = arr.buffers()
+    if n == 0 or bufs[1] is None:
+        return np.zeros(n + 1, dtype=np.int64), b"", np.zeros(0, dtype=np.uint8)
+    offsets = np.frombuffer(bufs[1], dtype=otype)[arr.offset: arr.offset + n + 1].astype(np.int64)
+    lo, hi = int(offsets[0]), int(offsets[-1])
+    raw = bufs[2].slice(lo, hi - lo).to_pybytes() if bufs[2] is not None and hi > lo else b""
+    return offsets - lo, raw, np.frombuffer(raw, dtype=np.uint8)
+
+
+def _zz64(u: np.ndarray) -> np.ndarray:
+    """Zig-zag decoding of unsigned varint values."""
+    return (u >> np.uint64(1)).astype(np.int64) ^ -(u & np.uint64(1)).astype(np.int64)
+
+
+def _read_varints(pad: np.ndarray, p: np.ndarray, end: np.ndarray, max_bytes: int = 10):
+    """The varint at each position ``p`` (bounded by ``end``): value, next position, found."""
+    val = np.zeros(len(p), dtype=np.uint64)
+    nxt = p.copy()
+    done = np.zeros(len(p), dtype=bool)
+    for j in range(max_bytes):
+        pos = p + j
+        live = ~done & (pos < end)
+        if not live.any():
+            break
+        b = pad[np.where(live, pos, 0)].astype(np.uint64)
+        val = np.where(live, val | ((b & np.uint64(0x7F)) << np.uint64(7 * j)), val)
+        term = live & (b < 0x80)
+        nxt = np.where(term, pos + 1, nxt)
+        done |= term
+    return val, nxt, done
+
+
+def _gather_strings(raw_view: np.ndarray, start: np.ndarray, length: np.ndarray, present: np.ndarray) -> pa.Array:
+    """UTF-8 strings cut from the batch bytes; invalid sequences become U+FFFD."""
+    n = len(start)
+    lens = np.where(present, length, 0).astype(np.int64)
+    offs = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(lens, out=offs[1:])
+    total = int(offs[-1])
+    if total:
+        idx = np.repeat(start - offs[:-1], lens) + np.arange(total, dtype=np.int64)
+        body = raw_view[idx].tobytes()
+    else:
+        body = b""
+    validity = pa.array(present).buffers()[1] if not present.all() else None
+    arr = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [validity, pa.py_buffer(offs.tobytes()),
+                                                                  pa.py_buffer(body)],
+                                           null_count=int((~present).sum()))
     try:
-        return arr.cast(pa.string())
+        return arr.cast(pa.large_string()).cast(pa.string())
     except pa.ArrowInvalid:
-        return pa.array([None if v is None else v.decode("utf-8", "replace") for v in values],
+        return pa.array([None if v is None else v.decode("utf-8", "replace") for v in arr.to_pylist()],
                         type=pa.string())
 
 
 class _Reader:
-    """Decodes a batch of framed records into the fields of a reader schema."""
+    """Decodes a batch of framed records into the fields of a reader schema.
+
+    A vectorised pass settles every record whose fields are strings and
+    arrays written as one block (or empty): header, schema id, lengths and
+    block bounds are checked for all records at once. The few records it
+    cannot settle (several blocks, byte-size blocks, other field types, or
+    malformed bodies) are walked one at a time. Array items of all records are
+    then decoded together.
+    """
 
     def __init__(self, writers: dict[int, WriterSchema], reader_fields: list[tuple[str, str]],
                  reader_defaults: dict):
@@ -131,33 +177,88 @@ class _Reader:
     def __call__(self, arr: pa.Array) -> pa.StructArray:
         n = len(arr)
         offsets, raw, data = _binary_parts(arr)
-        valid = np.asarray(arr.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+        valid = ~np.asarray(arr.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+        pad = np.concatenate([data, np.zeros(16, dtype=np.uint8)])
         ends = np.flatnonzero(data < 0x80)
         n_ends = len(ends)
-
-        schema_ids = [None] * n
-        errors = [None] * n
-        projected = {name: [None] * n for name, _ in self.reader_fields}
-        seg_row, seg_k, seg_n, seg_field = [], [], [], []
-        wanted = {name for name, _ in self.reader_fields}
-
-        for i in range(n):
-            if not valid[i]:
+        starts, stops = offsets[:-1], offsets[1:]
+        wanted = {name: tag for name, tag in self.reader_fields}
+
+        # Framing, for all records at once.
+        hdr = valid & (stops - starts >= HEADER_LEN)
+        hdr &= pad[np.where(hdr, starts, 0)] == 0
+        sid = np.zeros(n, dtype=np.int64)
+        if hdr.any():
+            hs = starts[hdr]
+            u = np.zeros(len(hs), dtype=np.int64)
+            for i in range(1, 5):
+                u = (u << 8) | pad[hs + i].astype(np.int64)
+            sid[hdr] = np.where(u >= 2 ** 31, u - 2 ** 32, u)
+        known = hdr & np.isin(sid, np.array(list(self.writers), dtype=np.int64))
+        errors = np.full(n, None, dtype=object)
+        errors[valid & ~hdr] = ERR_HEADER
+        errors[hdr & ~known] = ERR_SCHEMA
+
+        decoded = np.zeros(n, dtype=bool)
+        str_start = {k: np.zeros(n, dtype=np.int64) for k, t in wanted.items() if t == "string"}
+        str_len = {k: np.zeros(n, dtype=np.int64) for k in str_start}
+        str_set = {k: np.zeros(n, dtype=bool) for k in str_start}
+        scalars = {k: {} for k, t in wanted.items() if t in ("int", "long", "boolean")}
+        arr_set = {k: np.zeros(n, dtype=bool) for k, t in wanted.items() if t == "array_int"}
+        segs = []  # (rows, first terminator index, item count, field name)
+        slow = []
+
+        for sid_val, writer in self.writers.items():
+            rows = np.flatnonzero(known & (sid == sid_val))
+            if rows.size == 0:
                 continue
-            start, end = int(offsets[i]), int(offsets[i + 1])
-            if end - start < HEADER_LEN or raw[start] != 0:
-                errors[i] = ERR_HEADER
-                continue
-            sid = int.from_bytes(raw[start + 1:start + 5], "big", signed=True)
-            schema_ids[i] = sid
-            writer = self.writers.get(sid)
-            if writer is None:
-                errors[i] = ERR_SCHEMA
+            if any(tag not in ("array_int", "string") for _, tag in writer.fields):
+                slow.extend(rows.tolist())
                 continue
+            p = starts[rows] + HEADER_LEN
+            end = stops[rows]
+            ok = np.ones(rows.size, dtype=bool)
+            fsegs, fstr = [], []
+            for name, tag in writer.fields:
+                u, nxt, found = _read_varints(pad, p, end)
+                v = _zz64(u)
+                ok &= found
+                if tag == "string":
+                    ok &= (v >= 0) & (nxt + v <= end)
+                    if name in wanted:
+                        fstr.append((name, nxt, v))
+                    p = np.where(ok, nxt + v, end)
+                else:
+                    ok &= v >= 0
+                    nonempty = ok & (v > 0)
+                    k = np.searchsorted(ends, nxt)
+                    last = k + v - 1
+                    inside = nonempty & (last < n_ends)
+                    lastpos = ends[np.where(inside, last, 0)] if n_ends else np.zeros(rows.size, dtype=np.int64)
+                    inside &= lastpos + 1 < end
+                    single = inside & (pad[np.where(inside, lastpos + 1, 0)] == 0)
+                    ok &= ~nonempty | single
+                    p = np.where(nonempty, lastpos + 2, nxt)
+                    if name in wanted:
+                        fsegs.append((name, k, v, nonempty))
+            ok &= p == end
+            slow.extend(rows[~ok].tolist())
+            good = rows[ok]
+            decoded[good] = True
+            for name, k, v, nonempty in fsegs:
+                sel = ok & nonempty
+                segs.append((rows[sel], k[sel], v[sel], name))
+                arr_set[name][good] = True
+            for name, st, ln in fstr:
+                str_start[name][good], str_len[name][good], str_set[name][good] = st[ok], ln[ok], True
+
+        # Records the vectorised pass could not settle, one at a time.
+        for i in slow:
+            start, end = int(starts[i]), int(stops[i])
+            writer = self.writers[int(sid[i])]
             p = start + HEADER_LEN
-            row_segs = []
-            values = {}
             ok = True
+            row_segs, row_str, row_scalar, row_arrays = [], {}, {}, set()
             for name, tag in writer.fields:
                 if tag == "string":
                     u, p = _varint(raw, p, end)
@@ -165,22 +266,21 @@ class _Reader:
                     if p < 0 or length < 0 or p + length > end:
                         ok = False
                         break
-                    if name in wanted:
-                        values[name] = raw[p:p + length]
+                    row_str[name] = (p, length)
                     p += length
                 elif tag in ("int", "long"):
                     u, p = _varint(raw, p, end, 5 if tag == "int" else 10)
                     if p < 0:
                         ok = False
                         break
-                    values[name] = _zigzag(u)
+                    row_scalar[name] = _zigzag(u)
                 elif tag == "boolean":
                     if p >= end or raw[p] > 1:
                         ok = False
                         break
-                    values[name] = raw[p] == 1
+                    row_scalar[name] = raw[p] == 1
                     p += 1
-                else:  # array of ints, in blocks
+                else:
                     while True:
                         u, p = _varint(raw, p, end)
                         if p < 0:
@@ -204,40 +304,37 @@ class _Reader:
                         p = int(ends[last]) + 1
                     if not ok:
                         break
-                    values[name] = row_segs
+                    row_arrays.add(name)
             if not ok or p != end:
                 errors[i] = ERR_BODY
                 continue
-            for name, tag in self.reader_fields:
-                if name in values:
-                    if tag == "array_int":
-                        projected[name][i] = True
-                        for k, c, fname in values[name]:
-                            if fname == name:
-                                seg_row.append(i)
-                                seg_k.append(k)
-                                seg_n.append(c)
-                                seg_field.append(name)
-                    else:
-                        projected[name][i] = values[name]
-                else:
-                    projected[name][i] = self.reader_defaults[name]
-
-        # Every array item of the batch in one pass: item j of a block is the
-        # varint that ends at the (k + j)-th terminator byte of the buffer.
+            decoded[i] = True
+            for k, count, name in row_segs:
+                if name in arr_set:
+                    segs.append((np.array([i]), np.array([k]), np.array([count]), name))
+            for name in row_arrays:
+                if name in arr_set:
+                    arr_set[name][i] = True
+            for name, (st, ln) in row_str.items():
+                if name in str_start:
+                    str_start[name][i], str_len[name][i], str_set[name][i] = st, ln, True
+            for name, value in row_scalar.items():
+                if name in scalars:
+                    scalars[name][i] = value
+
+        # Array items of every record in one pass: item j of a block is the
+        # varint that ends at the (k + j)-th terminator byte of the batch.
         arrays = {}
-        array_fields = [name for name, tag in self.reader_fields if tag == "array_int"]
-        seg_row_a = np.asarray(seg_row, dtype=np.int64)
-        seg_k_a = np.asarray(seg_k, dtype=np.int64)
-        seg_n_a = np.asarray(seg_n, dtype=np.int64)
-        seg_field_a = np.asarray(seg_field, dtype=object)
-        for name in array_fields:
-            sel = seg_field_a == name if len(seg_field_a) else np.zeros(0, dtype=bool)
-            rows_s, k_s, n_s = seg_row_a[sel], seg_k_a[sel], seg_n_a[sel]
+        for name in arr_set:
+            parts = [s for s in segs if s[3] == name]
+            rows_s = np.concatenate([s[0] for s in parts]) if parts else np.zeros(0, dtype=np.int64)
+            k_s = np.concatenate([s[1] for s in parts]) if parts else np.zeros(0, dtype=np.int64)
+            n_s = np.concatenate([s[2] for s in parts]).astype(np.int64) if parts else np.zeros(0, dtype=np.int64)
+            order = np.argsort(rows_s, kind="stable")
+            rows_s, k_s, n_s = rows_s[order], k_s[order], n_s[order]
             total = int(n_s.sum())
             if total:
-                first = np.repeat(np.cumsum(n_s) - n_s, n_s)
-                idx = np.arange(total, dtype=np.int64) - first + np.repeat(k_s, n_s)
+                idx = np.arange(total, dtype=np.int64) - np.repeat(np.cumsum(n_s) - n_s, n_s) + np.repeat(k_s, n_s)
                 e = ends[idx]
                 s = ends[idx - 1] + 1
                 length = e - s + 1
@@ -248,46 +345,57 @@ class _Reader:
                 item_rows = np.repeat(rows_s, n_s)
                 bad = (length > 5) | (u > np.uint64(0xFFFFFFFF))
                 if bad.any():
-                    for r in np.unique(item_rows[bad]):
-                        errors[int(r)] = ERR_BODY
-                vals = ((u >> np.uint64(1)).astype(np.int64) ^ -(u & np.uint64(1)).astype(np.int64)).astype(np.int32)
+                    bad_rows = np.unique(item_rows[bad])
+                    errors[bad_rows] = ERR_BODY
+                    decoded[bad_rows] = False
+                vals = _zz64(u).astype(np.int32)
             else:
                 item_rows = np.zeros(0, dtype=np.int64)
                 vals = np.zeros(0, dtype=np.int32)
-            present = np.array([projected[name][i] is not None and errors[i] is None for i in range(n)],
-                               dtype=bool)
-            if len(item_rows):
-                keep_items = present[item_rows]
-                vals, item_rows = vals[keep_items], item_rows[keep_items]
-            counts = np.bincount(item_rows, minlength=n) if n else np.zeros(0, dtype=np.int64)
-            defaulted = [i for i in range(n) if present[i] and projected[name][i] is not True]
-            if defaulted:
-                # Rows whose writer lacks the field take the reader's default.
-                dflt = np.asarray(self.reader_defaults.get(name) or [], dtype=np.int32)
-                per_row = np.split(vals, np.cumsum(counts)[:-1]) if n else []
-                for i in defaulted:
-                    per_row[i] = dflt
-                    counts[i] = len(dflt)
-                vals = np.concatenate(per_row) if per_row else np.zeros(0, dtype=np.int32)
-            offs = np.zeros(n + 1, dtype=np.int32)
-            np.cumsum(counts, out=offs[1:])
-            arrays[name] = pa.ListArray.from_arrays(pa.array(offs, type=pa.int32()),
-                                                    pa.array(vals, type=pa.int32()),
-                                                    mask=pa.array(~present))
-
-        children = [pa.array(schema_ids, type=pa.int32()), pa.array(errors, type=pa.string())]
+            arrays[name] = (item_rows, vals)
+
+        children = [pa.array(sid.astype(np.int32), mask=~hdr), pa.array(errors.tolist(), type=pa.string())]
         names = ["schema_id", "error"]
+        lacks = {sid_val: [nm for nm in wanted if nm not in dict(w.fields)] for sid_val, w in self.writers.items()}
         for name, tag in self.reader_fields:
             names.append(name)
+            defaulted = np.zeros(n, dtype=bool)
+            for sid_val, missing in lacks.items():
+                if name in missing:
+                    defaulted |= decoded & (sid == sid_val)
             if tag == "array_int":
-                children.append(arrays[name])
-                continue
-            col = [v if errors[i] is None else None for i, v in enumerate(projected[name])]
-            if tag == "string":
-                children.append(_strings([v if v is None or isinstance(v, bytes) else str(v).encode()
-                                          for v in col]))
+                item_rows, vals = arrays[name]
+                present = decoded & (arr_set[name] | defaulted)
+                if len(item_rows):
+                    keep = decoded[item_rows]
+                    item_rows, vals = item_rows[keep], vals[keep]
+                counts = np.bincount(item_rows, minlength=n) if n else np.zeros(0, dtype=np.int64)
+                if defaulted.any():
+                    dflt = np.asarray(self.reader_defaults.get(name) or [], dtype=np.int32)
+                    per_row = np.split(vals, np.cumsum(counts)[:-1]) if n else []
+                    for i in np.flatnonzero(defaulted):
+                        per_row[i] = dflt
+                        counts[i] = len(dflt)
+                    vals = np.concatenate(per_row) if per_row else np.zeros(0, dtype=np.int32)
+                offs = np.zeros(n + 1, dtype=np.int32)
+                np.cumsum(counts, out=offs[1:])
+                children.append(pa.ListArray.from_arrays(pa.array(offs, type=pa.int32()),
+                                                         pa.array(vals, type=pa.int32()),
+                                                         mask=pa.array(~present)))
+            elif tag == "string":
+                present = decoded & str_set[name]
+                col = _gather_strings(data, str_start[name], str_len[name], present)
+                if defaulted.any():
+                    values = col.to_pylist()
+                    for i in np.flatnonzero(defaulted):
+                        values[i] = self.reader_defaults[name]
+                    col = pa.array(values, type=pa.string())
+                children.append(col)
             else:
-                children.append(pa.array(col, type=_ARROW_TYPES[tag]))
+                values = [scalars[name].get(i) if decoded[i] else None for i in range(n)]
+                for i in np.flatnonzero(defaulted):
+                    values[i] = self.reader_defaults[name]
+                children.append(pa.array(values, type=_ARROW_TYPES[tag]))
         return pa.StructArray.from_arrays(children, names=names)
 
 

@@ -46,8 +46,25 @@ def avro_typed(raw: DataFrame, registry: Registry, topic: str, keep_raw: bool =
     return typed_from_decoded(df, keep_raw)
 
 
+def spread_for_decoding(raw: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores before the decode when it has fewer splits.
+
+    A log landed as a few large row groups scans as a few tasks; decoding is
+    the expensive step, so its rows are hashed on the record identity into as
+    many partitions as the session runs in parallel. Scans that already have
+    that many splits, and streams, are left as they are.
+    """
+    if raw.isStreaming:
+        return raw
+    target = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= target:
+        return raw
+    return raw.repartition(target, "partition", "offset")
+
+
 def _decoded(raw: DataFrame, kdec: FieldDecoder, vdec: FieldDecoder, keep_raw: bool = False) -> DataFrame:
     """Raw records with their decoded key ``_k`` and value ``_v`` structs."""
+    raw = spread_for_decoding(raw)
     keep = ["topic", "partition", "offset", "ts", "_key_null", "_value_null"] + (["key", "value"] if keep_raw else [])
     df = raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                     F.col("key").isNull().alias("_key_null"), F.col("value").isNull().alias("_value_null"),
