@@ -9,11 +9,11 @@ then the key's ``header``/``schema``/``body``, then the value's.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlink.functions import json_codec
-from feedlink.functions.avro import FieldDecoder, avro_decoder, decode_columns
+from feedlink.functions.avro import FieldDecoder, decode_columns
 from feedlink.functions.keys import hashed_uuid
 from feedlink.sources.registry import Registry
 
@@ -21,11 +21,6 @@ KEY_FIELDS = [("id", "string")]
 VALUE_FIELDS = [("detail", "array_int")]
 
 
-def avro_key_decoder(registry: Registry, topic: str):
-    """Column function decoding a topic's framed keys (for single-column use)."""
-    return avro_decoder(registry.key_ids(topic), KEY_FIELDS)
-
-
 def key_decoder(registry: Registry, topic: str) -> FieldDecoder:
     return FieldDecoder(registry.key_ids(topic), KEY_FIELDS)
 

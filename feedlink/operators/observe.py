@@ -15,3 +15,10 @@ def observe_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 def drain(df: DataFrame) -> None:
     """Consume every record and discard it (the terminal no-op of a peek)."""
     df.write.format("noop").mode("overwrite").save()
+
+
+def peek(df: DataFrame, name: str) -> dict:
+    """Consume and discard every record of ``df``; return its observed counts."""
+    observed, obs = observe_count(df, name)
+    drain(observed)
+    return obs.get

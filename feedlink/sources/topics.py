@@ -67,15 +67,6 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def read_log(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Several topic logs as one log, one row per (topic, partition, offset)."""
-    frames = [read_raw(spark, p) for p in paths]
-    df = frames[0]
-    for other in frames[1:]:
-        df = df.unionByName(other)
-    return distinct_records(df)
-
-
 def append_batch(df: DataFrame, out_path: str) -> None:
     """Append a batch of raw or typed rows to an output topic folder."""
     df.write.mode("append").parquet(out_path)

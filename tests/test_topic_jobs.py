@@ -4,7 +4,6 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedlink.plans import attributes, correlate, formats, reports, state_queries
 from tests import brute
