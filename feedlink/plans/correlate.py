@@ -109,12 +109,22 @@ def publish(feeds: Feeds, encoded: DataFrame, name: str, out: str | None = None)
 
 
 def correlate_enrich_publish(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """The flagship job: correlate, enrich at match time, re-key, publish as framed Avro."""
+    """The flagship job: correlate, enrich at match time, re-key, publish as framed Avro.
+
+    Records of the three topics that do not decode are set aside with their
+    reason in ``_quarantine`` beside the published rows.
+    """
     feeds = Feeds(spark, base)
+    path = feeds.out_dir("correlate_enrich_publish", out)
+    bad = None
+    for feed in ("order", "diagnostic", "attribute"):
+        b = feeds.typed(feed).where(F.col("status") == "bad").select("topic", "partition", "offset", "reason")
+        bad = b if bad is None else bad.unionByName(b)
+    append_batch(bad.distinct(), f"{path}/_quarantine")
     e = enriched_matches(feeds)
     detail = F.when(F.col("attribute").isNotNull(), F.col("attribute.detail")).otherwise(constant_payload())
     encoded = encode_results(feeds, e.select("id", "ts", detail.alias("detail")))
-    return publish(feeds, encoded, "correlate_enrich_publish", out)
+    return publish(feeds, encoded, "correlate_enrich_publish", path)
 
 
 def correlate_publish(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
