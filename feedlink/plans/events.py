@@ -126,7 +126,7 @@ def events_window_stats(spark: SparkSession, base: str, seconds: int = 43200,
                      F.col("matches").alias("probe_matches"), F.col("mean").alias("probe_mean"))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- the same results in SQL ----------------------------------------------------
 # The same results stated in plain SQL over the ``events`` table (DuckDB
 # dialect), used to check the jobs above row for row.
 

@@ -154,7 +154,7 @@ def copartition_check(spark: SparkSession, base: str) -> DataFrame:
     return per_id.where(F.size("partitions") > 1)
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- the same results in SQL ----------------------------------------------------
 # Byte-level reports stated in plain SQL over the landed tables (DuckDB
 # dialect), used to check the jobs above row for row.
 

@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_reference_sql(spark, sf, job, sql, tables):
+def test_job_equals_its_sql(spark, sf, job, sql, tables):
     base = data_dir(sf)
     got = norm_rows(job(spark, base).collect())
     want = norm_rows(duckdb_rows(sql, base, tables))
