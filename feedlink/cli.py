@@ -35,13 +35,13 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("tables", help="folder holding the landed topic tables")
     parser.add_argument("--master", default=None, help="Spark master (default: the environment's)")
-    parser.add_argument("--out", default=None, help="write the result as Parquet here")
+    parser.add_argument("--out", default=None, help="write the result as Parquet here (a new folder)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
     spark = get_session(args.master)
     df = jobs[args.job](spark, args.tables)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     if args.show:
         df.show(args.show, truncate=False)
     if not args.out and not args.show:

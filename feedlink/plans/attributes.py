@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlink.operators.changelog import latest_by_key, snapshot_as_of, validity_history
 from feedlink.plans.common import Feeds
+from feedlink.sources.topics import exists
 
 # Order of changes of one id in the current table: the greatest offset wins,
 # ties across partitions go to the later timestamp, then the higher partition.
@@ -42,7 +43,7 @@ def attribute_history(spark: SparkSession, base: str, out: str | None = None) ->
     hist = validity_history(versions, "id", "ts", "offset").select(
         "id", "detail", "offset", "valid_from", "valid_to")
     path = feeds.out_dir("attribute_history", out)
-    hist.write.mode("overwrite").parquet(path)
+    hist.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -55,15 +56,18 @@ def merge_changes(spark: SparkSession, table: str, changes: DataFrame, version:
     The stored table keeps the last change per id *including* deletes, so
     merging is a max over the change order: merging a batch twice, or an older
     batch again, changes nothing. Versions are written side by side
-    (``table/v=<n>``); readers take the newest.
+    (``table/v=<n>``); readers take the newest. A version already written is
+    left as it is.
     """
     path = f"{table}/v={version:08d}"
+    if exists(spark, f"{path}/_SUCCESS"):
+        return path
     current = read_merged(spark, table, with_deletes=True)
     combined = changes if current is None else current.unionByName(changes)
     cols = [c for c in combined.columns if c != "id"]
     folded = (combined.groupBy("id").agg(F.max_by(F.struct(*cols), F.struct(*CHANGE_ORDER)).alias("_c"))
               .select("id", *[F.col("_c").getField(c).alias(c) for c in cols]))
-    folded.write.mode("overwrite").parquet(path)
+    folded.write.mode("append").parquet(path)
     return path
 
 

@@ -41,7 +41,7 @@ def feed_audit(spark: SparkSession, base: str, out: str | None = None) -> DataFr
                          (F.col("rows") - F.col("records")).alias("repeated"), "null_keys", "null_values",
                          "bad", "min_offset", "max_offset", "min_ts", "max_ts")
     path = feeds.out_dir("feed_audit", out)
-    audit.write.mode("overwrite").parquet(path)
+    audit.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

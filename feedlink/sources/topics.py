@@ -31,13 +31,34 @@ def read_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
     return read_raw(spark, table_path(base, TOPIC_TABLES[feed]))
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def batch_done(spark: SparkSession, out_path: str, batch_id: int) -> bool:
+    """Whether a micro-batch already wrote its output to ``out_path``."""
+    return exists(spark, f"{out_path}/_batches/{batch_id}")
+
+
+def mark_batch_done(spark: SparkSession, out_path: str, batch_id: int) -> None:
+    """Record that a micro-batch's output is complete (written after the data)."""
+    spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("append").parquet(
+        f"{out_path}/_batches/{batch_id}")
+
+
 def stream_raw(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a raw topic log, from its earliest data.
 
@@ -94,12 +115,15 @@ def append_new_records(out_path: str, identity: list[str]):
     """A ``foreachBatch`` writer that appends each record identity only once.
 
     Each micro-batch drops repeated deliveries, removes identities already in
-    the output folder, and writes what is left under its own batch id. A batch
-    replayed after a failure overwrites its own folder, so the folder ends up
-    with every record exactly once whatever stops and restarts happen.
+    the output folder, and appends what is left under its own batch id, then
+    marks the batch done. A batch replayed after a restart finds its mark and
+    writes nothing again, so the folder ends up with every record exactly once
+    whatever stops and restarts happen; nothing is ever deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_done(spark, out_path, batch_id):
+            return
         fresh = batch.distinct()
         try:
             existing = (spark.read.parquet(out_path)
@@ -108,7 +132,8 @@ def append_new_records(out_path: str, identity: list[str]):
         except Exception as exc:  # the first batch finds no folder yet
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        fresh.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        fresh.write.mode("append").parquet(f"{out_path}/batch={batch_id}")
+        mark_batch_done(spark, out_path, batch_id)
 
     return write
 

@@ -126,3 +126,16 @@ def test_order_attribute_enrich_stream_final(spark, log):
     late = late_identities(spark, base, 1438 * 60)
     differ = [k for k in w if k not in g or tuple(g[k]) != tuple(w[k])]
     assert len(differ) <= len(late)
+
+
+def test_replayed_batches_write_each_record_once(spark):
+    from feedlink.schemas import RAW_SCHEMA
+    from feedlink.sources.topics import append_new_records
+    out = tempfile.mkdtemp(prefix="feedlink-replay-") + "/out"
+    rows = [(b"k", b"v", "t", 0, 1, dt.datetime(2024, 1, 1)), (b"k", b"w", "t", 0, 2, dt.datetime(2024, 1, 1))]
+    df = spark.createDataFrame(rows[:1], RAW_SCHEMA)
+    write = append_new_records(out, ["topic", "partition", "offset"])
+    write(df, 0)
+    write(df, 0)  # the same batch replayed after a restart
+    write(spark.createDataFrame(rows, RAW_SCHEMA).union(df), 1)  # a later batch repeating a delivery
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [1, 2]
