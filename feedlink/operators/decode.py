@@ -103,7 +103,11 @@ def valid_records(typed: DataFrame, columns: list[str], tombstones: bool = False
 def avro_feed(raw: DataFrame, registry: Registry, topic: str, tombstones: bool = False,
               with_detail: bool = True) -> DataFrame:
     """Valid records of an Avro topic as ``id, partition, offset, ts[, detail][, deleted]``."""
-    typed = avro_typed(raw, registry, topic)
+    return avro_valid(avro_typed(raw, registry, topic), tombstones, with_detail)
+
+
+def avro_valid(typed: DataFrame, tombstones: bool = False, with_detail: bool = True) -> DataFrame:
+    """Valid records (and tombstones if asked) of a typed Avro frame, once per identity."""
     cols = ["id", "partition", "offset", "ts"]
     if with_detail:
         cols.append("detail")

@@ -6,7 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlink.operators.decode import avro_feed, avro_typed, json_typed
+from pyspark import StorageLevel
+
+from feedlink.operators.decode import avro_feed, avro_typed, avro_valid, json_typed
 from feedlink.schemas import AVRO_FEEDS
 from feedlink.session import new_run_dir
 from feedlink.sources.registry import Registry
@@ -20,6 +22,7 @@ class Feeds:
         self.spark = spark
         self.base = base
         self._registry = None
+        self._kept = {}
         # Fresh keys of this run derive from this salt and record identities.
         self.salt = salt or uuid.uuid4().hex
 
@@ -32,8 +35,25 @@ class Feeds:
     def raw(self, feed: str) -> DataFrame:
         return read_feed(self.spark, self.base, feed)
 
+    def keep_typed(self, *feeds: str) -> None:
+        """Decode these feeds once for several consumers of this job.
+
+        Their typed frames are persisted (memory, spilling to disk) until
+        ``release``; lost blocks are recomputed from the scan.
+        """
+        for feed in feeds:
+            if feed not in self._kept:
+                self._kept[feed] = self.typed(feed).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        for df in self._kept.values():
+            df.unpersist()
+        self._kept = {}
+
     def typed(self, feed: str, keep_raw: bool = False) -> DataFrame:
         """Every record of a feed, classified (Avro or JSON typing)."""
+        if not keep_raw and feed in self._kept:
+            return self._kept[feed]
         if feed == "json":
             return json_typed(self.raw("json"), self.salt, keep_raw)
         return avro_typed(self.raw(feed), self.registry, AVRO_FEEDS[feed], keep_raw)
@@ -46,6 +66,8 @@ class Feeds:
         (for example a time range on ``timestamp``), so that it reaches the scan
         and only matching records are decoded.
         """
+        if where is None and feed in self._kept:
+            return avro_valid(self._kept[feed], tombstones, with_detail)
         raw = self.raw(feed) if where is None else self.raw(feed).where(where)
         return avro_feed(raw, self.registry, AVRO_FEEDS[feed], tombstones, with_detail)
 

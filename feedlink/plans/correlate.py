@@ -115,6 +115,7 @@ def correlate_enrich_publish(spark: SparkSession, base: str, out: str | None = N
     reason in ``_quarantine`` beside the published rows.
     """
     feeds = Feeds(spark, base)
+    feeds.keep_typed("order", "diagnostic", "attribute")
     path = feeds.out_dir("correlate_enrich_publish", out)
     bad = None
     for feed in ("order", "diagnostic", "attribute"):
@@ -124,7 +125,9 @@ def correlate_enrich_publish(spark: SparkSession, base: str, out: str | None = N
     e = enriched_matches(feeds)
     detail = F.when(F.col("attribute").isNotNull(), F.col("attribute.detail")).otherwise(constant_payload())
     encoded = encode_results(feeds, e.select("id", "ts", detail.alias("detail")))
-    return publish(feeds, encoded, "correlate_enrich_publish", path)
+    published = publish(feeds, encoded, "correlate_enrich_publish", path)
+    feeds.release()
+    return published
 
 
 def correlate_publish(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
