@@ -111,6 +111,41 @@ def append_stream(df: DataFrame, out_path: str, checkpoint: str, trigger_once: b
     return writer.start()
 
 
+# Above this many topic partitions in one micro-batch, the identities already
+# written are read without narrowing them to the batch's offset ranges.
+MAX_NARROWED_PARTITIONS = 10_000
+
+
+def written_identities(spark: SparkSession, out_path: str, batch: DataFrame, identity: list[str],
+                       batch_id: int) -> DataFrame | None:
+    """Identities other batches already wrote to ``out_path``, or None if it holds nothing.
+
+    A repeated delivery carries its record's offset, so only the offset range
+    of each topic partition in this batch can hold it; the read is narrowed to
+    those ranges, which reach the scan as filters.
+    """
+    try:
+        seen = spark.read.parquet(out_path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    seen = seen.where(F.col("batch") != F.lit(batch_id))
+    if "offset" in identity:
+        keys = [c for c in identity if c != "offset"]
+        bounds = (batch.groupBy(*keys).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+                  .limit(MAX_NARROWED_PARTITIONS + 1).collect())
+        if len(bounds) <= MAX_NARROWED_PARTITIONS:
+            cond = F.lit(False)
+            for b in bounds:
+                c = F.col("offset").between(b["_lo"], b["_hi"])
+                for k in keys:
+                    c = c & (F.col(k) == F.lit(b[k]))
+                cond = cond | c
+            seen = seen.where(cond)
+    return seen.select(*identity)
+
+
 def append_new_records(out_path: str, identity: list[str]):
     """A ``foreachBatch`` writer that appends each record identity only once.
 
@@ -124,16 +159,12 @@ def append_new_records(out_path: str, identity: list[str]):
         spark = batch.sparkSession
         if batch_done(spark, out_path, batch_id):
             return
-        fresh = batch.distinct()
-        try:
-            existing = (spark.read.parquet(out_path)
-                        .where(F.col("batch") != F.lit(batch_id)).select(*identity))
-            fresh = fresh.join(existing, identity, "left_anti")
-        except Exception as exc:  # the first batch finds no folder yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        fresh.write.mode("append").parquet(f"{out_path}/batch={batch_id}")
+        fresh = batch.distinct().persist()
+        seen = written_identities(spark, out_path, fresh, identity, batch_id)
+        out = fresh if seen is None else fresh.join(seen, identity, "left_anti")
+        out.write.mode("append").parquet(f"{out_path}/batch={batch_id}")
         mark_batch_done(spark, out_path, batch_id)
+        fresh.unpersist()
 
     return write
 
