@@ -223,3 +223,50 @@ def test_reports(spark, case):
         f = {t: f for f, t in TOPICS.items()}[r.topic]
         exact = len({v[2] for v in valid[f].values() if utc(v[4]).date() == r.date})
         assert abs(r.approx_ids - exact) <= 0.05 * exact
+
+
+def test_delay_quantiles_and_coverage(spark, case):
+    base, typed, valid = case
+    orders = by_id(valid["order"])
+    diags = by_id(valid["diagnostic"])
+    delays = sorted(round((dts - ots).total_seconds() * 1000)
+                    for ident, os_ in orders.items() for _, _, ots, _ in os_
+                    for _, _, dts, _ in diags.get(ident, []) if abs(ots - dts) <= WINDOW)
+    n = len(delays)
+    for r in correlate.correlation_delay_quantiles(spark, base).collect():
+        ranks = [i for i, d in enumerate(delays) if d == r.delay_ms]
+        assert ranks and min(abs(i + 1 - r.q * n) for i in ranks) <= 0.01 * n + 1
+    versions = brute_versions(typed)
+    days = defaultdict(lambda: [0, 0])
+    for ident, _, _, _, _, t in brute_matches(valid):
+        days[t.date()][0] += 1
+        days[t.date()][1] += 1 if version_at(versions, ident, t) else 0
+    got = {r.date: [r.matches, r.with_attribute] for r in correlate.enrichment_coverage_daily(spark, base).collect()}
+    assert got == dict(days)
+
+
+def test_peek_counts_and_copartition(spark, case):
+    base, typed, _ = case
+    got = {r.topic: (r.records, r.decoded) for r in formats.peek_metrics(spark, base).collect()}
+    for f, topic in TOPICS.items():
+        recs = typed[f]
+        assert got[topic] == (len(recs), sum(1 for v in recs.values() if v[0] != "bad"))
+    parts = defaultdict(set)
+    counts = defaultdict(int)
+    keys = {"order": {1}, "diagnostic": {3}, "attribute": {5}}
+    for f in TOPICS:
+        for r in brute.read_rows(f"{base}/{f}_topic.parquet"):
+            err, ident = brute.decode_key(r["key"], keys[f]) if r["key"] is not None else ("no_key", None)
+            if err is None:
+                parts[ident].add(r["partition"])
+    for f in TOPICS:
+        seen = set()
+        for r in brute.read_rows(f"{base}/{f}_topic.parquet"):
+            if r["key"] is not None and (r["partition"], r["offset"]) not in seen:
+                err, ident = brute.decode_key(r["key"], keys[f])
+                if err is None:
+                    seen.add((r["partition"], r["offset"]))
+                    counts[ident] += 1
+    want = {i: (sorted(p), counts[i]) for i, p in parts.items() if len(p) > 1}
+    got = {r.id: (list(r.partitions), r.records) for r in reports.copartition_check(spark, base).collect()}
+    assert got == want
