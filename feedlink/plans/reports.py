@@ -192,3 +192,7 @@ SELECT i.topic, i.part, i.schema_id,
 FROM ids i LEFT JOIN schema_subjects s ON s.schema_id = i.schema_id AND s.subject = i.topic || '-' || i.part
 GROUP BY i.topic, i.part, i.schema_id
 """
+
+READ_TOPIC_SQL = TOPIC_RECORDS_SQL + """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM r
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedlink.plans import events, reports
+from feedlink.plans import events, formats, reports
 from tests.compare import duckdb_rows, norm_rows
 from tests.conftest import data_dir
 
@@ -17,6 +17,7 @@ CASES = [
     (events.events_window_stats, events.EVENTS_WINDOW_STATS_SQL, ["events"]),
     (reports.late_record_report, reports.LATE_RECORDS_SQL, TOPICS),
     (reports.schema_id_usage, reports.SCHEMA_ID_USAGE_SQL, TOPICS),
+    (formats.read_topic, reports.READ_TOPIC_SQL, TOPICS),
 ]
 
 
