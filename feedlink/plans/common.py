@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 
 from feedlink.operators.decode import avro_feed, avro_typed, avro_valid, json_typed
 from feedlink.schemas import AVRO_FEEDS
-from feedlink.session import new_run_dir
+from feedlink.session import new_run_dir, use_utc
 from feedlink.sources.registry import Registry
 from feedlink.sources.topics import read_feed
 
@@ -19,6 +19,7 @@ class Feeds:
     """The four landed topics and the schema registry under one folder."""
 
     def __init__(self, spark: SparkSession, base: str, salt: str | None = None):
+        use_utc(spark)
         self.spark = spark
         self.base = base
         self._registry = None

@@ -19,6 +19,7 @@ from feedlink.operators.changelog import latest_by_key
 from feedlink.operators.joins import asof_join, interval_join
 from feedlink.operators.windows import window_stats
 from feedlink.plans.correlate import LOOKUP_BUCKET, constant_payload
+from feedlink.session import use_utc
 from feedlink.sources.topics import table_path
 
 # event_type of each feed, and the tag leading its payloads.
@@ -38,6 +39,7 @@ def _floor_int_or_null(v: Column) -> Column:
 
 
 def read_events(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
     return spark.read.parquet(table_path(base, "events"))
 
 

@@ -41,6 +41,12 @@ def get_session(master: str | None = None, app_name: str = "feedlink",
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Event times, hours and dates are UTC throughout; pin the session to it."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
