@@ -34,7 +34,8 @@ from feedlink.llm.components import connected_components
 from feedlink.llm.storage import stored
 from feedlink.llm.words import LOWER_ASCII, NOT_SPACE, mix, ngram_hashes, text_blocks
 
-PARITY_WORDS = 8
+# Enough bins to tell sets of several thousand n-grams apart.
+PARITY_WORDS = 32
 # With this many segments more than needed, two similar sets agree in a segment
 # that is not empty, unless both have more empty segments than this. Only such
 # sets also sign their empty segments.
