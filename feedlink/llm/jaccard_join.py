@@ -10,8 +10,8 @@ reaches a threshold. The join is exact:
    the two agree completely, so they share that segment's hash. A common passage
    does not make a signature frequent, since a segment also holds n-grams of the
    rest of the text.
-3. Every set that shares a signature is compared with one hub of it. That joins
-   large groups of near copies at a cost that grows with their size, not with
+3. Every set that shares a signature is compared with one hub of it and with a few
+   other members by chance. That joins large groups of near copies at a cost that grows with their size, not with
    its square. Members of one signature that are still in different components
    are then compared with each other, so no link between components is missed.
 4. Pairs first pass an exact bound (parities of n-gram counts per bin can differ
@@ -27,11 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlink.llm.components import connected_components
-from feedlink.llm.storage import stored
+from feedlink.llm.storage import broadcast_if_small, stored
 from feedlink.llm.words import LOWER_ASCII, NOT_SPACE, mix, ngram_hashes, text_blocks
 
 # Enough bins to tell sets of several thousand n-grams apart.
@@ -40,6 +40,8 @@ PARITY_WORDS = 32
 # that is not empty, unless both have more empty segments than this. Only such
 # sets also sign their empty segments.
 SPARE_SEGMENTS = 3
+# Members of a signature, besides its hub, that each set meets before all pairs between components.
+CHANCE_PARTNERS = 3
 PARITIES = [f"parity_{i}" for i in range(PARITY_WORDS)]
 
 
@@ -222,7 +224,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, owners: DataFrame, n: int,
                 [batch.column("set_id"), pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), n)],
                                                   pa.binary())], names=["set_id", "members"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(wanted), "doc_id").select("set_id", "text")
     sets = stored(texts.mapInArrow(members, "set_id long, members binary").dropDuplicates(["set_id"]), "sets")
 
     def decide(batches):
@@ -276,8 +278,12 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
                 .join(traits.alias("y"), F.expr("p.b = y.set_id") & can_be_similar("x", "y", percent))
                 .select("p.a", "p.b"))
 
-    to_hubs = shared.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = stored(similar_pairs(bounded(to_hubs), docs, owners, n, percent), "links")
+    shuffled = Window.partitionBy("signature").orderBy(F.xxhash64("signature", "set_id"))
+    partners = shared.select("set_id", F.explode(F.array("hub", *(
+        F.lag("set_id", i).over(shuffled) for i in range(1, CHANCE_PARTNERS + 1)))).alias("partner"))
+    few = partners.where("set_id <> partner").select(F.greatest("set_id", "partner").alias("b"),
+                                                     F.least("set_id", "partner").alias("a")).distinct()
+    links = stored(similar_pairs(bounded(few), docs, owners, n, percent), "links")
     labels = connected_components(links)
 
     # Signatures whose members are still in different components.
@@ -286,7 +292,7 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     parts = marked.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     split = stored(marked.join(parts.where("low <> high"), "signature").join(traits, "set_id"), "split")
     across = (split.alias("x").join(split.alias("y"), F.expr(
-        "x.signature = y.signature and x.set_id < y.set_id and x.label <> y.label and x.set_id <> x.hub")
+        "x.signature = y.signature and x.set_id < y.set_id and x.label <> y.label")
         & can_be_similar("x", "y", percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
     more = stored(similar_pairs(across, docs, owners, n, percent), "links")
@@ -313,6 +319,7 @@ def one_per_component(docs: DataFrame, linked: DataFrame) -> DataFrame:
     """
     ids = stored(linked.where("doc_id is not null").groupBy("doc_id").agg(
         F.max(F.col("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("n_rows")), "ids")
-    once = docs.join(ids.where("not stays or n_rows > 1"), "doc_id", "left_anti")
-    repeated = docs.join(ids.where("stays and n_rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    special = stored(ids.where("not stays or n_rows > 1"), "ids")
+    once = docs.join(broadcast_if_small(special), "doc_id", "left_anti")
+    repeated = docs.join(broadcast_if_small(special.where("stays")), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return once.union(repeated.select(once.columns)).select(docs.columns)
