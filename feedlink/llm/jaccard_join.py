@@ -279,8 +279,9 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
                 .select("p.a", "p.b"))
 
     shuffled = Window.partitionBy("signature").orderBy(F.xxhash64("signature", "set_id"))
-    partners = shared.select("set_id", F.explode(F.array("hub", *(
-        F.lag("set_id", i).over(shuffled) for i in range(1, CHANCE_PARTNERS + 1)))).alias("partner"))
+    met = shared.select("set_id", F.array("hub", *(
+        F.lag("set_id", i).over(shuffled) for i in range(1, CHANCE_PARTNERS + 1))).alias("met"))
+    partners = met.select("set_id", F.explode("met").alias("partner"))
     few = partners.where("set_id <> partner").select(F.greatest("set_id", "partner").alias("b"),
                                                      F.least("set_id", "partner").alias("a")).distinct()
     links = stored(similar_pairs(bounded(few), docs, owners, n, percent), "links")
