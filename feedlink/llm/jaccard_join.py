@@ -10,8 +10,9 @@ reaches a threshold. The join is exact:
    the two agree completely, so they share that segment's hash. A common passage
    does not make a signature frequent, since a segment also holds n-grams of the
    rest of the text.
-3. Every set that shares a signature is compared with one hub of it and with a few
-   other members by chance. That joins large groups of near copies at a cost that grows with their size, not with
+3. Every set that shares a signature meets one hub of it and another member by
+   chance. Of these candidates each set tries one, and once more one that its
+   component does not hold yet. That joins large groups of near copies at a cost that grows with their size, not with
    its square. Members of one signature that are still in different components
    are then compared with each other, so no link between components is missed.
 4. Pairs first pass an exact bound (parities of n-gram counts per bin can differ
@@ -40,8 +41,8 @@ PARITY_WORDS = 32
 # that is not empty, unless both have more empty segments than this. Only such
 # sets also sign their empty segments.
 SPARE_SEGMENTS = 3
-# Members of a signature, besides its hub, that each set meets before all pairs between components.
-CHANCE_PARTNERS = 3
+# Members of a signature, besides its hub, that are a set's first candidates.
+CHANCE_PARTNERS = 1
 PARITIES = [f"parity_{i}" for i in range(PARITY_WORDS)]
 
 
@@ -253,11 +254,10 @@ def can_be_similar(left: str, right: str, percent: int):
 
 
 def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs(doc_id, text, ...)``.
+    """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text, ...)``.
 
     ``component_id`` is the least ``doc_id`` that can be reached over links, the
-    document's own included; ``n_links`` counts the compared distinct sets found
-    similar to the document's own. A null text or one without words has no
+    document's own included. A null text or one without words has no
     n-grams and is linked with nothing. Repeated rows and equal texts are linked
     with each other. Other columns are ignored; an empty table gives an empty one.
     """
@@ -284,7 +284,18 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     partners = met.select("set_id", F.explode("met").alias("partner"))
     few = partners.where("set_id <> partner").select(F.greatest("set_id", "partner").alias("b"),
                                                      F.least("set_id", "partner").alias("a")).distinct()
-    links = stored(similar_pairs(bounded(few), docs, owners, n, percent), "links")
+    candidates = stored(bounded(few), "candidates")
+
+    def joined_by_one_pair_each(pairs: DataFrame) -> DataFrame:
+        """Links among the given pairs, of which each set needs to try one only."""
+        return stored(similar_pairs(pairs.groupBy("b").agg(F.min("a").alias("a")), docs, owners, n, percent), "links")
+
+    links = joined_by_one_pair_each(candidates)
+    labels = connected_components(links)
+    apart = (candidates.join(labels.select(F.col("node").alias("a"), F.col("label").alias("label_a")), "a", "left")
+             .join(labels.select(F.col("node").alias("b"), F.col("label").alias("label_b")), "b", "left")
+             .where("coalesce(label_a, a) <> coalesce(label_b, b)"))
+    links = links.union(joined_by_one_pair_each(apart))
     labels = connected_components(links)
 
     # Signatures whose members are still in different components.
@@ -300,17 +311,13 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     links = links.union(more)
     labels = connected_components(links)
 
-    counts = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("set_id")).agg(
-        F.count("*").alias("n_links"))
     linked = labels.withColumnRenamed("node", "set_id").join(owners, "set_id")
     least = linked.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    linked = linked.join(least, "label").select("set_id", "component_id").join(counts, "set_id")
+    linked = linked.join(least, "label").select("set_id", "component_id")
     classes = stored(owners.join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")
+        "set_id", F.coalesce("component_id", "doc_id").alias("component_id")), "classes")
     return (profiles.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def one_per_component(docs: DataFrame, linked: DataFrame) -> DataFrame:
