@@ -126,6 +126,8 @@ class ItemWindows:
 
 def joined(items, places, positions, length: int) -> list:
     """Matches ``(item, place, position, length)`` with windows that continue each other made one."""
+    if not len(positions):
+        return []
     order = np.lexsort((positions, positions - places, items))
     items, places, positions = items[order], places[order], positions[order]
     new = np.ones(len(order), bool)

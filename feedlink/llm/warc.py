@@ -157,7 +157,9 @@ def read_records(index: DataFrame, gap: int = 1 << 16, most: int = 8 << 20) -> D
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.int64(),
                                                                   pa.string(), pa.int64(), pa.binary()))], names=names)
 
-    # A stretch of an archive is read by one task, in order.
-    stretch = F.floor(F.col("offset") / F.lit(16 * most))
-    placed = index.select("archive", "offset", "length", "store").repartition("archive", stretch)
+    # A stretch of an archive is read by one task, in order. Index rows are small whatever they
+    # stand for, so the number of tasks follows from the bytes to read.
+    stretch = F.floor(F.col("offset") / F.lit(4 * most))
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // (4 * most) + 1
+    placed = index.select("archive", "offset", "length", "store").repartition(tasks, "archive", stretch)
     return placed.sortWithinPartitions("archive", "offset").mapInArrow(read, schema)
