@@ -224,12 +224,13 @@ class _Reader:
                 v = _zz64(u)
                 ok &= found
                 if tag == "string":
-                    ok &= (v >= 0) & (nxt + v <= end)
+                    ok &= (v >= 0) & (v <= end - nxt)
                     if name in wanted:
                         fstr.append((name, nxt, v))
                     p = np.where(ok, nxt + v, end)
                 else:
-                    ok &= v >= 0
+                    # An item takes a byte at least, so a greater count is malformed.
+                    ok &= (v >= 0) & (v <= end - nxt)
                     nonempty = ok & (v > 0)
                     k = np.searchsorted(ends, nxt)
                     last = k + v - 1

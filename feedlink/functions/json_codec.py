@@ -20,7 +20,8 @@ from feedlink.schemas import PAYLOAD_LENGTH
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _WS = r"[ \t\n\r]*"
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+# Possessive repeats: strings of any length match without backtracking or recursion.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 
 # A value object: optional "detail" holding null or an array (group 2 is the
 # text between the brackets, checked element by element below).
@@ -33,7 +34,8 @@ KEY_SHAPE = rf'^{_WS}\{{{_WS}(?:"id"{_WS}:{_WS}(null|{_JSON_STRING}){_WS})?\}}{_
 
 
 def _text(col: Column) -> Column:
-    return F.decode(col, "UTF-8")
+    """The text of UTF-8 bytes; null where they are not valid UTF-8."""
+    return F.try_validate_utf8(col.cast("string"))
 
 
 def parse_values(df: DataFrame, value: str = "value", out: str = "_v") -> DataFrame:
@@ -46,7 +48,7 @@ def parse_values(df: DataFrame, value: str = "value", out: str = "_v") -> DataFr
     """
     tmp = [f"_jv{i}" for i in range(6)]
     text, shape_ok, detail_text, inner, items, inner_ok = tmp
-    df = df.withColumn(text, F.decode(F.col(value), "UTF-8"))
+    df = df.withColumn(text, _text(F.col(value)))
     df = (df.withColumn(shape_ok, F.col(text).rlike(VALUE_SHAPE))
           .withColumn(detail_text, F.regexp_extract(F.col(text), VALUE_SHAPE, 1))
           .withColumn(inner, F.regexp_extract(F.col(text), VALUE_SHAPE, 2)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlink.operators.changelog import latest_by_key, snapshot_as_of, validity_history
 from feedlink.plans.common import Feeds
-from feedlink.sources.topics import exists
+from feedlink.sources.topics import exists, folder_names
 
 # Order of changes of one id in the current table: the greatest offset wins,
 # ties across partitions go to the later timestamp, then the higher partition.
@@ -50,18 +50,15 @@ def attribute_history(spark: SparkSession, base: str, out: str | None = None) ->
 # -- merging batches into a current table ------------------------------------------
 
 
-def merge_changes(spark: SparkSession, table: str, changes: DataFrame, version: int) -> str:
+def merge_changes(spark: SparkSession, table: str, changes: DataFrame) -> str:
     """Merge a batch of changes into the table stored at ``table``; return the new version's path.
 
     The stored table keeps the last change per id *including* deletes, so
     merging is a max over the change order: merging a batch twice, or an older
     batch again, changes nothing. Versions are written side by side
-    (``table/v=<n>``); readers take the newest. A version already written is
-    left as it is.
+    (``table/v=<n>``); readers take the newest one that is complete.
     """
-    path = f"{table}/v={version:08d}"
-    if exists(spark, f"{path}/_SUCCESS"):
-        return path
+    path = f"{table}/v={max(versions(spark, table), default=-1) + 1:08d}"
     current = read_merged(spark, table, with_deletes=True)
     combined = changes if current is None else current.unionByName(changes)
     cols = [c for c in combined.columns if c != "id"]
@@ -71,16 +68,17 @@ def merge_changes(spark: SparkSession, table: str, changes: DataFrame, version:
     return path
 
 
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of all versions of a merged table, also of unfinished ones."""
+    return [int(name[2:]) for name in folder_names(spark, table) if name.startswith("v=")]
+
+
 def read_merged(spark: SparkSession, table: str, with_deletes: bool = False) -> DataFrame | None:
     """The newest version of a merged table (deletes removed unless asked)."""
-    try:
-        stored = spark.read.parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    newest = stored.agg(F.max("v")).first()[0]
-    df = stored.where(F.col("v") == newest).drop("v")
+    complete = [v for v in versions(spark, table) if exists(spark, f"{table}/v={v:08d}/_SUCCESS")]
+    if not complete:
+        return None
+    df = spark.read.parquet(f"{table}/v={max(complete):08d}")
     return df if with_deletes else df.where(~F.col("deleted")).drop("deleted")
 
 
@@ -100,5 +98,5 @@ def attribute_table_merge(spark: SparkSession, base: str, batches: int = 4, out:
     for i in range(batches):
         start, stop = lo + i * step, lo + (i + 1) * step
         batch = changes.where((F.col("offset") >= start) & (F.col("offset") < stop))
-        merge_changes(spark, table, batch, i)
+        merge_changes(spark, table, batch)
     return read_merged(spark, table).select("id", "detail", "ts", "partition", "offset")

@@ -13,11 +13,12 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedlink.schemas import AVRO_FEEDS, RESULT_TOPIC
 from feedlink.sources.topics import table_path
 
-# A registry larger than this is not schema metadata; refuse to collect it.
-MAX_REGISTRY_ROWS = 10_000
+SCHEMA_TOPICS = [*AVRO_FEEDS.values(), RESULT_TOPIC]
 
 
 @dataclass(frozen=True)
@@ -61,14 +62,15 @@ class Registry:
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "Registry":
-        rows = df.select("schema_id", "subject", "version", "schema_text").limit(MAX_REGISTRY_ROWS + 1).collect()
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError("schema registry too large to hold as metadata")
+        rows = df.select("schema_id", "subject", "version", "schema_text").collect()
         return cls([parse_schema(r.schema_id, r.subject, r.version, r.schema_text) for r in rows])
 
     @classmethod
     def load(cls, spark: SparkSession, base: str) -> "Registry":
-        return cls.from_frame(spark.read.parquet(table_path(base, "schema_subjects")))
+        """The schemas of the library's own topics, however many subjects the registry holds."""
+        subjects = [f"{topic}-{part}" for topic in SCHEMA_TOPICS for part in ("key", "value")]
+        return cls.from_frame(spark.read.parquet(table_path(base, "schema_subjects")).where(
+            F.col("subject").isin(subjects)))
 
     def ids_for(self, subject: str) -> dict[int, WriterSchema]:
         """Every registered version of a subject, by schema id."""

@@ -48,6 +48,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def batch_done(spark: SparkSession, out_path: str, batch_id: int) -> bool:
     """Whether a micro-batch already wrote its output to ``out_path``."""
     return exists(spark, f"{out_path}/_batches/{batch_id}")
@@ -111,18 +117,12 @@ def append_stream(df: DataFrame, out_path: str, checkpoint: str, trigger_once: b
     return writer.start()
 
 
-# Above this many topic partitions in one micro-batch, the identities already
-# written are read without narrowing them to the batch's offset ranges.
-MAX_NARROWED_PARTITIONS = 10_000
-
-
-def written_identities(spark: SparkSession, out_path: str, batch: DataFrame, identity: list[str],
-                       batch_id: int) -> DataFrame | None:
-    """Identities other batches already wrote to ``out_path``, or None if it holds nothing.
+def written_identities(spark: SparkSession, out_path: str, batch: DataFrame, identity: list[str]) -> DataFrame | None:
+    """Identities of ``batch`` that ``out_path`` may already hold, or None if it holds nothing.
 
     A repeated delivery carries its record's offset, so only the offset range
-    of each topic partition in this batch can hold it; the read is narrowed to
-    those ranges, which reach the scan as filters.
+    of each topic partition in this batch can hold it. The ranges are a table of one row
+    per topic partition that the earlier output is joined with.
     """
     try:
         seen = spark.read.parquet(out_path)
@@ -130,20 +130,22 @@ def written_identities(spark: SparkSession, out_path: str, batch: DataFrame, ide
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    seen = seen.where(F.col("batch") != F.lit(batch_id))
-    if "offset" in identity:
-        keys = [c for c in identity if c != "offset"]
-        bounds = (batch.groupBy(*keys).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-                  .limit(MAX_NARROWED_PARTITIONS + 1).collect())
-        if len(bounds) <= MAX_NARROWED_PARTITIONS:
-            cond = F.lit(False)
-            for b in bounds:
-                c = F.col("offset").between(b["_lo"], b["_hi"])
-                for k in keys:
-                    c = c & (F.col(k) == F.lit(b[k]))
-                cond = cond | c
-            seen = seen.where(cond)
-    return seen.select(*identity)
+    if "offset" not in identity:
+        return seen.select(*identity)
+    keys = [c for c in identity if c != "offset"]
+    ranges = batch.groupBy(*keys).agg(F.min("offset").alias("_first"), F.max("offset").alias("_last"))
+    return seen.select(*identity).join(ranges, keys).where("offset between _first and _last").select(*identity)
+
+
+def append_missing(rows: DataFrame, out_path: str, identity: list[str], batch_id: int, encode=lambda df: df) -> None:
+    """Append the rows of a micro-batch whose identity ``out_path`` lacks, under the batch's id.
+
+    Rows that an interrupted run of the same batch already wrote count as written, so a
+    replay only adds the rest.
+    """
+    seen = written_identities(rows.sparkSession, out_path, rows, identity)
+    fresh = rows if seen is None else rows.join(seen, identity, "left_anti")
+    encode(fresh).write.mode("append").parquet(f"{out_path}/batch={batch_id}")
 
 
 def append_new_records(out_path: str, identity: list[str]):
@@ -152,17 +154,15 @@ def append_new_records(out_path: str, identity: list[str]):
     Each micro-batch drops repeated deliveries, removes identities already in
     the output folder, and appends what is left under its own batch id, then
     marks the batch done. A batch replayed after a restart finds its mark and
-    writes nothing again, so the folder ends up with every record exactly once
-    whatever stops and restarts happen; nothing is ever deleted.
+    writes nothing again; one stopped between its data and its mark finds its own
+    rows. Nothing is ever deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_done(spark, out_path, batch_id):
             return
         fresh = batch.distinct().persist()
-        seen = written_identities(spark, out_path, fresh, identity, batch_id)
-        out = fresh if seen is None else fresh.join(seen, identity, "left_anti")
-        out.write.mode("append").parquet(f"{out_path}/batch={batch_id}")
+        append_missing(fresh, out_path, identity, batch_id)
         mark_batch_done(spark, out_path, batch_id)
         fresh.unpersist()
 
