@@ -46,9 +46,9 @@ def parsed_turns(formatted: Column) -> Column:
 
         named = F.split(F.substring(part, F.lit(7), F.length(part) - 13), r"\[/ROLE\]", 2)
         role = (F.when(part.startswith("[INST]"), "user").when(part.startswith("[SYS]"), "system")
-                .when(part.startswith("[ROLE]"), unescaped(named[0])).otherwise("assistant"))
+                .when(part.startswith("[ROLE]"), unescaped(F.get(named, 0))).otherwise("assistant"))
         text = (F.when(part.startswith("[INST]"), inside(6, 7)).when(part.startswith("[SYS]"), inside(5, 6))
-                .when(part.startswith("[ROLE]"), unescaped(named[1])).otherwise(inside(0, 4)))
+                .when(part.startswith("[ROLE]"), unescaped(F.get(named, 1))).otherwise(inside(0, 4)))
         return F.struct(role.alias("role"), text.alias("text"))
 
     return F.transform(F.regexp_extract_all(formatted, F.lit(TURN), F.lit(0)), turn)

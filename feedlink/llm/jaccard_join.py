@@ -12,9 +12,10 @@ reaches a threshold. The join is exact:
    rest of the text.
 3. Every set that shares a signature meets one hub of it and another member by
    chance. Of these candidates each set tries one, and once more one that its
-   component does not hold yet. That joins large groups of near copies at a cost that grows with their size, not with
-   its square. Members of one signature that are still in different components
-   are then compared with each other, so no link between components is missed.
+   component does not hold yet. That joins large groups of near copies at a cost
+   that grows with their size, not with its square. Members of one signature that
+   are still in different components are then compared with each other, so no link
+   between components is missed.
 4. Pairs first pass an exact bound (parities of n-gram counts per bin can differ
    in no more places than the sets do). The remaining ones are decided by a
    prefix tree that holds the globally ordered sets of one hub's partners:

@@ -80,7 +80,8 @@ def training_sample(labelled: DataFrame, label: str, per_label: int) -> DataFram
     """
     order = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) / F.lit(float(1 << 62))
     counts = labelled.groupBy(label).count()
-    drawn = labelled.join(counts, label).where(order * F.col("count") < per_label)
+    # One row per label: small enough to send to every task.
+    drawn = labelled.join(F.broadcast(counts), label).where(order * F.col("count") < per_label)
     return drawn.orderBy(order, label).select("text", label).limit(2 * per_label * max(counts.count(), 1))
 
 

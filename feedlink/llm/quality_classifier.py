@@ -62,21 +62,29 @@ class FollowTheLeader:
         self.squares[at] = squares + gradient ** 2
 
 
+def draw_labels(labels: DataFrame, key: str, per_label: int = 3000) -> DataFrame:
+    """About ``per_label`` rows of each quality label, chosen by a hash of their key.
+
+    Drawing labels before their texts are fetched keeps the other texts where they are.
+    """
+    counts = {r["quality"]: r["count"] for r in labels.where("quality in (0, 1)").groupBy("quality").count().collect()}
+    place = F.xxhash64(key).bitwiseAND(F.lit((1 << 62) - 1)) / F.lit(float(1 << 62))
+    share = F.lit(0.0)
+    for label, count in counts.items():
+        share = F.when(F.col("quality") == label, F.lit(per_label / count)).otherwise(share)
+    return labels.where(place < share).orderBy(place).limit(4 * per_label)
+
+
 def train_quality_model(labelled: DataFrame, per_label: int = 3000, bits: int = 18, epochs: int = 4,
                         alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1,
                         seed: int = 11) -> np.ndarray:
-    """Weights per hash bucket, then the intercept, from ``labelled(text, quality)``.
+    """Weights per hash bucket, then the intercept, from the sample ``labelled(text, quality)``.
 
-    About ``per_label`` rows of each label are drawn by a hash of their text; their
-    n-gram shares are computed where the rows are and sent to the Spark driver, which runs the
-    updates in random order. Without any labelled row all weights are zero.
+    At most ``4 * per_label`` rows are used (see ``draw_labels``). Their n-gram shares
+    are computed in tasks and sent to the Spark driver, which runs the updates in
+    random order. Without any labelled row all weights are zero.
     """
     rows = labelled.where("quality in (0, 1)").select("text", F.col("quality").cast("int").alias("quality"))
-    counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
-    order = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) / F.lit(float(1 << 62))
-    share = F.lit(0.0)
-    for label, count in counts.items():
-        share = F.when(F.col("quality") == label, F.lit(per_label / count)).otherwise(share)
 
     def bags(batches):
         import pyarrow as pa
@@ -87,7 +95,7 @@ def train_quality_model(labelled: DataFrame, per_label: int = 3000, bits: int =
                  pa.array([f[1] / max(f[1].sum(), 1) for f in found], pa.list_(pa.float64()))],
                 names=["quality", "buckets", "shares"])
 
-    drawn = (rows.where(order < share).orderBy(order, "quality").limit(4 * per_label)
+    drawn = (rows.orderBy(F.xxhash64("text"), "quality").limit(4 * per_label)
              .mapInArrow(bags, "quality int, buckets array<long>, shares array<double>").toArrow())
     labels = drawn.column("quality").to_pylist()
     examples = [(np.append(b.values.to_numpy(), 1 << bits), np.append(s.values.to_numpy() * SCALE, 1.0))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlink.llm import (chat_format, decontamination, jaccard_join, language_id, license_scan, quality_classifier,
                           quality_rules, segmentation, token_counts, warc)
+from feedlink.llm.storage import broadcast_if_small, stored
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -43,8 +44,8 @@ def document_quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """A learned quality score of every document, from a model that never saw a third of them."""
     docs = table(spark, base, "documents")
     labels = table(spark, base, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "quality")
-    weights = quality_classifier.train_quality_model(
-        docs.where(fold("doc_id", 3) != 1).select("doc_id", "text").join(labels, "doc_id"))
+    drawn = broadcast_if_small(stored(quality_classifier.draw_labels(labels, "doc_id"), "labels"))
+    weights = quality_classifier.train_quality_model(docs.select("doc_id", "text").join(drawn, "doc_id"))
     return quality_classifier.with_quality_score(docs, weights, keep=["doc_id"]).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "classified.*")
 
