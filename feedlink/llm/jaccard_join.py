@@ -291,12 +291,15 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
         """Links among the given pairs, of which each set needs to try one only."""
         return stored(similar_pairs(pairs.groupBy("b").agg(F.min("a").alias("a")), docs, owners, n, percent), "links")
 
+    def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        """The pairs whose sets are in different components."""
+        return (pairs.join(labels.select(F.col("node").alias("a"), F.col("label").alias("label_a")), "a", "left")
+                .join(labels.select(F.col("node").alias("b"), F.col("label").alias("label_b")), "b", "left")
+                .where("coalesce(label_a, a) <> coalesce(label_b, b)").select("a", "b"))
+
     links = joined_by_one_pair_each(candidates)
     labels = connected_components(links)
-    apart = (candidates.join(labels.select(F.col("node").alias("a"), F.col("label").alias("label_a")), "a", "left")
-             .join(labels.select(F.col("node").alias("b"), F.col("label").alias("label_b")), "b", "left")
-             .where("coalesce(label_a, a) <> coalesce(label_b, b)"))
-    links = links.union(joined_by_one_pair_each(apart))
+    links = links.union(joined_by_one_pair_each(apart(candidates, labels)))
     labels = connected_components(links)
 
     # Signatures whose members are still in different components.
@@ -304,12 +307,13 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
               .select("signature", "set_id", "hub", F.coalesce("label", "set_id").alias("label")))
     parts = marked.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     split = stored(marked.join(parts.where("low <> high"), "signature").join(traits, "set_id"), "split")
-    across = (split.alias("x").join(split.alias("y"), F.expr(
+    across = stored(split.alias("x").join(split.alias("y"), F.expr(
         "x.signature = y.signature and x.set_id < y.set_id and x.label <> y.label")
         & can_be_similar("x", "y", percent))
-        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    more = stored(similar_pairs(across, docs, owners, n, percent), "links")
-    links = links.union(more)
+        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "across")
+    links = links.union(joined_by_one_pair_each(across))
+    rest = apart(across, connected_components(links))
+    links = links.union(stored(similar_pairs(rest, docs, owners, n, percent), "links"))
     labels = connected_components(links)
 
     linked = labels.withColumnRenamed("node", "set_id").join(owners, "set_id")
