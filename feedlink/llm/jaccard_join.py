@@ -25,6 +25,7 @@ reaches a threshold. The join is exact:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,9 +39,7 @@ from feedlink.llm.words import LOWER_ASCII, NOT_SPACE, mix, ngram_hashes, text_b
 
 # Enough bins to tell sets of several thousand n-grams apart.
 PARITY_WORDS = 32
-# With this many segments more than needed, two similar sets agree in a segment
-# that is not empty, unless both have more empty segments than this. Only such
-# sets also sign their empty segments.
+# Least number of segments beyond those needed, see ``SizeLevels.segments``.
 SPARE_SEGMENTS = 3
 # Members of a signature, besides its hub, that are a set's first candidates.
 CHANCE_PARTNERS = 1
@@ -70,8 +69,8 @@ class SizeLevels:
     """Size classes such that similar sets lie in the same class or in neighbouring ones.
 
     Level ``i`` compares a smaller set of class ``i`` with a larger one of class
-    ``i`` or ``i + 1``; ``segments(i)`` exceeds the number of n-grams in which
-    such a pair can differ.
+    ``i`` or ``i + 1``. It needs one segment more than the n-grams in which such a
+    pair can differ.
     """
 
     def __init__(self, percent: int):
@@ -83,19 +82,30 @@ class SizeLevels:
             self.floor.append(max(self.floor[-1] + 1, -(-self.floor[-1] * 100 // self.percent)))
         return int(np.searchsorted(self.floor, size, "right")) - 1
 
-    def segments(self, level: int) -> int:
+    def segments(self, level: int) -> tuple[int, int]:
+        """The number of segments, and how many of them are spare.
+
+        With ``s`` spare segments, two similar sets agree in a segment that is not
+        empty unless both have more than ``s`` empty ones. Only such sets also sign
+        their empty segments, through which unrelated sets would meet. Hashing leaves
+        a steady share of the segments empty, so ``s`` is the count to expect in the
+        smallest sets of the level and four standard deviations more.
+        """
         self.level(self.floor[min(level, len(self.floor) - 1)])
         smaller = self.floor[level + 1] - 1
         larger = smaller * 100 // self.percent
-        return (smaller + larger) * (100 - self.percent) // (100 + self.percent) \
-            + 1 + SPARE_SEGMENTS
+        needed = (smaller + larger) * (100 - self.percent) // (100 + self.percent) + 1
+        # The spare segments themselves thin the others out by about a tenth.
+        empty = needed * math.exp(-self.floor[level] / (1.1 * needed))
+        spare = max(SPARE_SEGMENTS, math.ceil(empty + 4 * math.sqrt(empty)))
+        return needed + spare, spare
 
     def signatures(self, members: np.ndarray) -> np.ndarray:
         """One hash per segment for both levels that a set of this size takes part in."""
         level = self.level(len(members))
         found = []
         for i in range(max(level - 1, 0), level + 1):
-            count = self.segments(i)
+            count, spare = self.segments(i)
             segment = (members >> np.uint64(17)) % np.uint64(count)
             order = np.argsort(segment, kind="stable")
             totals = np.concatenate(([np.uint64(0)], np.cumsum(mix(members[order]))))
@@ -103,7 +113,7 @@ class SizeLevels:
             sums = np.diff(totals[ends], prepend=np.uint64(0))
             place = np.arange(count, dtype=np.uint64) + np.uint64((i + 1) << 32)
             filled = np.diff(ends, prepend=0) > 0
-            if count - np.count_nonzero(filled) > SPARE_SEGMENTS:
+            if count - np.count_nonzero(filled) > spare:
                 filled[:] = True
             found.append(mix(sums + mix(place))[filled])
         return np.concatenate(found)

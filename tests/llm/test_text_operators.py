@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -56,8 +57,19 @@ def test_components_equal_all_pairs(docs):
         (i, len(sets[i]), label[i]) for i in [*range(len(sets)), 0])
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("size", [5, 60, 1000, 20000])
+def test_signatures_tell_similar_sets_from_others(percent, size):
+    members, others, added = np.random.default_rng(size).integers(0, 1 << 63, (3, size), np.uint64)
+    levels = jaccard_join.SizeLevels(percent)
+    own = levels.signatures(members)
+    replaced, more = size * (100 - percent) // (100 + percent), size * (100 - percent) // percent
+    for similar in (np.concatenate([members[replaced:], added[:replaced]]), np.concatenate([members, added[:more]])):
+        assert np.isin(levels.signatures(similar), own).any()
+    assert not np.isin(levels.signatures(others), own).any()
+
+
 def test_prefix_tree_finds_what_all_pairs_find():
-    import numpy as np
     random_sets = np.random.default_rng(2)
     base = random_sets.integers(0, 1 << 60, 60, dtype=np.uint64)
     sets = {i: np.unique(np.concatenate((random_sets.choice(base, 50, False), random_sets.integers(
