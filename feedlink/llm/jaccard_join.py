@@ -43,6 +43,8 @@ PARITY_WORDS = 32
 SPARE_SEGMENTS = 3
 # Members of a signature, besides its hub, that are a set's first candidates.
 CHANCE_PARTNERS = 1
+# Signatures that a task hands over at once.
+SIGNATURE_ROWS = 1 << 17
 PARITIES = [f"parity_{i}" for i in range(PARITY_WORDS)]
 
 
@@ -126,41 +128,68 @@ def parity_bits(members: np.ndarray) -> np.ndarray:
     return np.packbits(bins.astype(np.uint8)).view(np.int64)
 
 
-def set_profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, parity_*, signatures`` of every row.
+def set_id(members: np.ndarray) -> int:
+    """The identity of a set, equal for equal sets."""
+    digest = mix(np.array([np.sum(mix(members)), len(members)], np.uint64))
+    return int(mix(digest[:1] * np.uint64(3) + digest[1:]).view(np.int64)[0])
 
-    Within a task only the first of several equal sets carries signatures.
+
+def set_profiles(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id, n_shingles, set_id, is_first, parity_*`` of every row.
+
+    ``is_first`` marks the first of several equal sets within a task, so that a
+    frequent set takes part in later shuffles once per task.
     """
-    schema = "doc_id long, n_shingles long, set_id long, " + "".join(f"{c} long, " for c in PARITIES) \
-        + "signatures array<long>"
+    schema = "doc_id long, n_shingles long, set_id long, is_first boolean, " + ", ".join(f"{c} long" for c in PARITIES)
 
     def profile(batches):
-        levels, seen = SizeLevels(percent), set()
+        seen = {None}
         for batch in batches:
-            sizes, set_ids, parities, signatures = [], [], [], []
+            sizes, ids, first, parities = [], [], [], []
             for members in ngram_sets(batch.column("text"), n):
                 sizes.append(len(members))
-                if not len(members):
-                    set_ids.append(None)
-                    parities.append(np.zeros(PARITY_WORDS, np.int64))
-                    signatures.append(None)
-                    continue
-                digest = mix(np.array([np.sum(mix(members)), len(members)], np.uint64))
-                set_id = int(mix(digest[:1] * np.uint64(3) + digest[1:]).view(np.int64)[0])
-                set_ids.append(set_id)
-                parities.append(parity_bits(members))
-                signatures.append(None if set_id in seen else levels.signatures(members).view(np.int64))
-                seen.add(set_id)
+                ids.append(set_id(members) if len(members) else None)
+                first.append(ids[-1] not in seen)
+                seen.add(ids[-1])
+                parities.append(parity_bits(members) if first[-1] else np.zeros(PARITY_WORDS, np.int64))
             bits = np.array(parities, np.int64).reshape(-1, PARITY_WORDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64()),
-                 *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(PARITY_WORDS)),
-                 pa.array(signatures, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", *PARITIES, "signatures"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(first, pa.bool_()), *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(PARITY_WORDS))],
+                names=["doc_id", "n_shingles", "set_id", "is_first", *PARITIES])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, schema)
 
 
+def set_signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``set_id, signature`` for every signature of every set, equal sets once per task.
+
+    Signatures take about as much room as the texts. They go straight into the
+    shuffle that brings equal ones together and are not stored before it.
+    """
+    def sign(batches):
+        levels, seen = SizeLevels(percent), set()
+        for batch in batches:
+            ids, signatures, waiting = [], [], 0
+            for members in ngram_sets(batch.column("text"), n):
+                if len(members) and (own := set_id(members)) not in seen:
+                    seen.add(own)
+                    signatures.append(levels.signatures(members).view(np.int64))
+                    ids.append(np.full(len(signatures[-1]), own, np.int64))
+                    waiting += len(ids[-1])
+                if waiting >= SIGNATURE_ROWS:
+                    yield rows(ids, signatures)
+                    ids, signatures, waiting = [], [], 0
+            if waiting:
+                yield rows(ids, signatures)
+
+    def rows(ids, signatures):
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(signatures))],
+                                          names=["set_id", "signature"])
+
+    return docs.select("text").mapInArrow(sign, "set_id long, signature long")
+
+
 class PrefixTree:
     """Sets in one global order, with common beginnings stored once.
 
@@ -272,14 +301,14 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     n-grams and is linked with nothing. Repeated rows and equal texts are linked
     with each other. Other columns are ignored; an empty table gives an empty one.
     """
-    profiles = stored(set_profiles(docs, n, percent), "profiles")
+    profiles = stored(set_profiles(docs, n), "profiles")
     owners = stored(profiles.where("set_id is not null").groupBy("set_id")
                     .agg(F.min("doc_id").alias("doc_id")), "owners")
-    by_signature = profiles.select("set_id", F.explode("signatures").alias("signature")) \
-        .selectExpr("signature", "set_id", "min(set_id) over (partition by signature) as hub",
-                    "max(set_id) over (partition by signature) as last")
+    by_signature = set_signatures(docs, n, percent).selectExpr(
+        "signature", "set_id", "min(set_id) over (partition by signature) as hub",
+        "max(set_id) over (partition by signature) as last")
     shared = stored(by_signature.where("hub <> last").select("signature", "set_id", "hub").distinct(), "shared")
-    traits = stored(profiles.where("signatures is not null")
+    traits = stored(profiles.where("is_first")
                     .select("set_id", "n_shingles", *PARITIES)
                     .join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]),
                     "traits")
