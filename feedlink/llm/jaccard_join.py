@@ -12,8 +12,8 @@ reaches a threshold. The join is exact:
    rest of the text.
 3. Every set that shares a signature meets one hub of it and another member by
    chance. Of these candidates each set tries one, and once more one that its
-   component does not hold yet. That joins large groups of near copies at a cost
-   that grows with their size, not with its square. Members of one signature that
+   component does not hold yet, then all that are left. That joins large groups of
+   near copies at a cost that grows with their size, not with its square. Members of one signature that
    are still in different components are then compared with each other, so no link
    between components is missed.
 4. Pairs first pass an exact bound (parities of n-gram counts per bin can differ
@@ -102,10 +102,15 @@ class SizeLevels:
         spare = max(SPARE_SEGMENTS, math.ceil(empty + 4 * math.sqrt(empty)))
         return needed + spare, spare
 
-    def signatures(self, members: np.ndarray) -> np.ndarray:
-        """One hash per segment for both levels that a set of this size takes part in."""
+    def signatures(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One hash per segment for both levels that a set of this size takes part in.
+
+        The second array marks the hashes of the set's own level. The level below
+        only serves to meet smaller sets, so two sets need not be compared
+        where neither is at its own level.
+        """
         level = self.level(len(members))
-        found = []
+        found, own = [], []
         for i in range(max(level - 1, 0), level + 1):
             count, spare = self.segments(i)
             segment = (members >> np.uint64(17)) % np.uint64(count)
@@ -118,7 +123,8 @@ class SizeLevels:
             if count - np.count_nonzero(filled) > spare:
                 filled[:] = True
             found.append(mix(sums + mix(place))[filled])
-        return np.concatenate(found)
+            own.append(np.full(len(found[-1]), i == level))
+        return np.concatenate(found), np.concatenate(own)
 
 
 def parity_bits(members: np.ndarray) -> np.ndarray:
@@ -162,7 +168,7 @@ def set_profiles(docs: DataFrame, n: int) -> DataFrame:
 
 
 def set_signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``set_id, signature`` for every signature of every set, equal sets once per task.
+    """``set_id, signature, own_level`` for every signature of every set, equal sets once per task.
 
     Signatures take about as much room as the texts. They go straight into the
     shuffle that brings equal ones together and are not stored before it.
@@ -170,24 +176,24 @@ def set_signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def sign(batches):
         levels, seen = SizeLevels(percent), set()
         for batch in batches:
-            ids, signatures, waiting = [], [], 0
+            found, waiting = [], 0
             for members in ngram_sets(batch.column("text"), n):
-                if len(members) and (own := set_id(members)) not in seen:
-                    seen.add(own)
-                    signatures.append(levels.signatures(members).view(np.int64))
-                    ids.append(np.full(len(signatures[-1]), own, np.int64))
-                    waiting += len(ids[-1])
+                if len(members) and (name := set_id(members)) not in seen:
+                    seen.add(name)
+                    signatures, own_level = levels.signatures(members)
+                    found.append((np.full(len(signatures), name, np.int64), signatures.view(np.int64), own_level))
+                    waiting += len(signatures)
                 if waiting >= SIGNATURE_ROWS:
-                    yield rows(ids, signatures)
-                    ids, signatures, waiting = [], [], 0
+                    yield rows(found)
+                    found, waiting = [], 0
             if waiting:
-                yield rows(ids, signatures)
+                yield rows(found)
 
-    def rows(ids, signatures):
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(signatures))],
-                                          names=["set_id", "signature"])
+    def rows(found):
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
+                                          names=["set_id", "signature", "own_level"])
 
-    return docs.select("text").mapInArrow(sign, "set_id long, signature long")
+    return docs.select("text").mapInArrow(sign, "set_id long, signature long, own_level boolean")
 
 
 class PrefixTree:
@@ -305,9 +311,10 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     owners = stored(profiles.where("set_id is not null").groupBy("set_id")
                     .agg(F.min("doc_id").alias("doc_id")), "owners")
     by_signature = set_signatures(docs, n, percent).selectExpr(
-        "signature", "set_id", "min(set_id) over (partition by signature) as hub",
-        "max(set_id) over (partition by signature) as last")
-    shared = stored(by_signature.where("hub <> last").select("signature", "set_id", "hub").distinct(), "shared")
+        "signature", "set_id", "own_level", "min(set_id) over (partition by signature) as hub",
+        "max(set_id) over (partition by signature) as last", "max(own_level) over (partition by signature) as needed")
+    shared = stored(by_signature.where("hub <> last and needed")
+                    .select("signature", "set_id", "own_level", "hub").distinct(), "shared")
     traits = stored(profiles.where("is_first")
                     .select("set_id", "n_shingles", *PARITIES)
                     .join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]),
@@ -339,20 +346,20 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     links = joined_by_one_pair_each(candidates)
     labels = connected_components(links)
     links = links.union(joined_by_one_pair_each(apart(candidates, labels)))
+    rest = apart(candidates, connected_components(links))
+    links = links.union(stored(similar_pairs(rest, docs, owners, n, percent), "links"))
     labels = connected_components(links)
 
     # Signatures whose members are still in different components.
     marked = (shared.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("signature", "set_id", "hub", F.coalesce("label", "set_id").alias("label")))
+              .select("signature", "set_id", "own_level", F.coalesce("label", "set_id").alias("label")))
     parts = marked.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     split = stored(marked.join(parts.where("low <> high"), "signature").join(traits, "set_id"), "split")
     across = stored(split.alias("x").join(split.alias("y"), F.expr(
-        "x.signature = y.signature and x.set_id < y.set_id and x.label <> y.label")
+        "x.signature = y.signature and x.set_id < y.set_id and x.label <> y.label and (x.own_level or y.own_level)")
         & can_be_similar("x", "y", percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "across")
-    links = links.union(joined_by_one_pair_each(across))
-    rest = apart(across, connected_components(links))
-    links = links.union(stored(similar_pairs(rest, docs, owners, n, percent), "links"))
+    links = links.union(stored(similar_pairs(across, docs, owners, n, percent), "links"))
     labels = connected_components(links)
 
     linked = labels.withColumnRenamed("node", "set_id").join(owners, "set_id")

@@ -62,11 +62,12 @@ def test_components_equal_all_pairs(docs):
 def test_signatures_tell_similar_sets_from_others(percent, size):
     members, others, added = np.random.default_rng(size).integers(0, 1 << 63, (3, size), np.uint64)
     levels = jaccard_join.SizeLevels(percent)
-    own = levels.signatures(members)
+    own, at_own_level = levels.signatures(members)
     replaced, more = size * (100 - percent) // (100 + percent), size * (100 - percent) // percent
     for similar in (np.concatenate([members[replaced:], added[:replaced]]), np.concatenate([members, added[:more]])):
-        assert np.isin(levels.signatures(similar), own).any()
-    assert not np.isin(levels.signatures(others), own).any()
+        theirs, at_their_level = levels.signatures(similar)
+        assert np.isin(theirs[at_their_level], own).any() or np.isin(theirs, own[at_own_level]).any()
+    assert not np.isin(levels.signatures(others)[0], own).any()
 
 
 def test_prefix_tree_finds_what_all_pairs_find():
