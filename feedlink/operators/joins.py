@@ -90,7 +90,8 @@ def interval_join(left: DataFrame, right: DataFrame, on: str, left_time: str, ri
 
 
 def asof_join(probes: DataFrame, versions: DataFrame, on: str, probe_time: str, version_time: str,
-              version_seq: str, into: str = "version", bucket="10 minutes") -> DataFrame:
+              version_seq: str, into: str = "version", bucket="10 minutes",
+              probe_keys: DataFrame | None = None) -> DataFrame:
     """Attach to each probe row the latest version of its key at its time.
 
     ``versions`` holds one row per version: ``on``, ``version_time``,
@@ -101,6 +102,10 @@ def asof_join(probes: DataFrame, versions: DataFrame, on: str, probe_time: str,
     equal times go to the greater ``version_seq``. Deleting versions are
     versions like any other: the caller decides what a delete means, so an
     older version is never reached past a newer delete.
+
+    ``probes`` is read twice unless ``probe_keys`` is given: rows of ``on`` and
+    ``probe_time`` that include those of every probe. Probes that are costly to
+    compute, such as the result of a join, can take them from their inputs.
     """
     bw = micros(bucket)
     pcols = probes.columns
@@ -121,7 +126,8 @@ def asof_join(probes: DataFrame, versions: DataFrame, on: str, probe_time: str,
     # Coarse pass: the last version of each (key, bucket), then for every bucket
     # holding probes, the last version of the buckets before it.
     v_last = v.groupBy("_key", "_b").agg(F.max_by("_v", F.struct("_t", "_s")).alias("_v"))
-    probe_buckets = p.select("_key", "_b").distinct()
+    keys = probes if probe_keys is None else probe_keys
+    probe_buckets = keys.select(F.col(on).alias("_key"), F.floor(_us(F.col(probe_time)) / bw).alias("_b")).distinct()
     coarse = (probe_buckets.select("_key", "_b", F.lit(0).alias("_o"), F.lit(None).cast(v_type).alias("_v"))
               .unionByName(v_last.select("_key", "_b", F.lit(1).alias("_o"), "_v")))
     w_coarse = Window.partitionBy("_key").orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, 0)

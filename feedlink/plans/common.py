@@ -36,15 +36,18 @@ class Feeds:
     def raw(self, feed: str) -> DataFrame:
         return read_feed(self.spark, self.base, feed)
 
-    def keep_typed(self, *feeds: str) -> None:
+    def keep_typed(self, *feeds: str, with_detail: bool = True) -> None:
         """Decode these feeds once for several consumers of this job.
 
+        Without ``with_detail`` the payloads are left out, for jobs that never use them.
+
         Their typed frames are persisted (memory, spilling to disk) until
         ``release``; lost blocks are recomputed from the scan.
         """
         for feed in feeds:
             if feed not in self._kept:
-                self._kept[feed] = self.typed(feed).persist(StorageLevel.MEMORY_AND_DISK)
+                typed = self.typed(feed) if with_detail else self.typed(feed).drop("detail")
+                self._kept[feed] = typed.persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
         for df in self._kept.values():

@@ -46,15 +46,18 @@ def enriched_matches(feeds: Feeds, within=MATCH_WINDOW) -> DataFrame:
     """Matches with the attribute in force at T: adds ``attribute`` (struct or null)."""
     m = matches(feeds, within).select("id", "order_partition", "order_offset", "diagnostic_partition",
                                       "diagnostic_offset", "ts")
-    return lookup_attribute(feeds, m, "ts")
+    # T is the time of one of the two records, so the feeds hold every id and time to look up.
+    times = feeds.valid("order", with_detail=False).union(feeds.valid("diagnostic", with_detail=False))
+    return lookup_attribute(feeds, m, "ts", times)
 
 
-def lookup_attribute(feeds: Feeds, probes: DataFrame, time_col: str) -> DataFrame:
+def lookup_attribute(feeds: Feeds, probes: DataFrame, time_col: str, probe_keys: DataFrame | None = None) -> DataFrame:
     """Add ``attribute``: the id's attribute version at ``time_col``, null if none or deleted."""
     versions = feeds.attribute_versions().select(
         "id", F.col("ts").alias("_vts"), F.col("offset").alias("_voffset"),
         F.col("detail").alias("_vdetail"), F.col("deleted").alias("_vdeleted"))
-    joined = asof_join(probes, versions, "id", time_col, "_vts", "_voffset", "_version", LOOKUP_BUCKET)
+    joined = asof_join(probes, versions, "id", time_col, "_vts", "_voffset", "_version", LOOKUP_BUCKET,
+                       probe_keys)
     attribute = F.when(F.col("_version").isNotNull() & ~F.col("_version._vdeleted"),
                        F.struct(F.col("_version._vts").alias("ts"), F.col("_version._voffset").alias("offset"),
                                 F.col("_version._vdetail").alias("detail")))
@@ -115,7 +118,8 @@ def correlate_enrich_publish(spark: SparkSession, base: str, out: str | None = N
     reason in ``_quarantine`` beside the published rows.
     """
     feeds = Feeds(spark, base)
-    feeds.keep_typed("order", "diagnostic", "attribute")
+    feeds.keep_typed("order", "diagnostic", with_detail=False)
+    feeds.keep_typed("attribute")
     path = feeds.out_dir("correlate_enrich_publish", out)
     bad = None
     for feed in ("order", "diagnostic", "attribute"):

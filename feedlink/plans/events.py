@@ -93,10 +93,11 @@ def events_interval_join(spark: SparkSession, base: str, within="1 minute") -> D
         "id", "order_event_id", "diagnostic_event_id", "order_ts", "diagnostic_ts", "ts")
 
 
-def _lookup(probes: DataFrame, attrs: DataFrame, time_col: str) -> DataFrame:
+def _lookup(probes: DataFrame, attrs: DataFrame, time_col: str, probe_keys: DataFrame | None = None) -> DataFrame:
     versions = attrs.select("id", F.col("ts").alias("_vts"), F.col("seq").alias("_vseq"),
                             F.col("detail").alias("_vdetail"), F.col("deleted").alias("_vdeleted"))
-    joined = asof_join(probes, versions, "id", time_col, "_vts", "_vseq", "_version", LOOKUP_BUCKET)
+    joined = asof_join(probes, versions, "id", time_col, "_vts", "_vseq", "_version", LOOKUP_BUCKET,
+                       probe_keys)
     has = F.col("_version").isNotNull() & ~F.col("_version._vdeleted")
     return joined.withColumn("has_attribute", F.coalesce(has, F.lit(False))).withColumn(
         "_attr_detail", F.col("_version._vdetail")).drop("_version")
@@ -114,7 +115,7 @@ def events_correlate_enrich_day(spark: SparkSession, base: str, within="1 day")
     """Purchases and clicks within a day, enriched with the attribute at the match time."""
     orders, diags, attrs = _feeds(spark, base)
     m = _matches(orders, diags, within).select("id", "order_event_id", "diagnostic_event_id", "ts")
-    e = _lookup(m, attrs, "ts")
+    e = _lookup(m, attrs, "ts", orders.select("id", "ts").union(diags.select("id", "ts")))
     detail = F.when(F.col("has_attribute"), F.col("_attr_detail")).otherwise(constant_payload())
     return e.select("id", "order_event_id", "diagnostic_event_id", "ts", "has_attribute", detail.alias("detail"))
 

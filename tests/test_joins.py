@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from feedlink.operators.joins import asof_join, interval_join
+from feedlink.plans.correlate import correlate_enrich
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -97,6 +98,12 @@ def test_random_against_brute_force(spark):
     assert len(got) == len(orders)
 
 
+def test_matches_are_computed_once(spark, small):
+    plan = correlate_enrich(spark, small)._jdf.queryExecution().executedPlan().toString()
+    band_joins = [line for line in plan.splitlines() if "Join" in line and "_jk" in line]
+    assert len(band_joins) == 1
+
+
 def test_no_cartesian_or_python_in_join_plans(spark):
     o = spark.createDataFrame([(i, v, at(s)) for i, v, s in ORDERS], "id string, ov int, ots timestamp")
     d = spark.createDataFrame([(i, v, at(s)) for i, v, s in DIAGS], "id string, dv int, dts timestamp")
