@@ -270,3 +270,47 @@ def test_peek_counts_and_copartition(spark, case):
     want = {i: (sorted(p), counts[i]) for i, p in parts.items() if len(p) > 1}
     got = {r.id: (list(r.partitions), r.records) for r in reports.copartition_check(spark, base).collect()}
     assert got == want
+
+
+def test_avro_peeks_deliver_every_decoded_record(spark, case):
+    base, typed, _ = case
+    want = {f: sorted((p, o, ident, detail, utc(ts), status == "tombstone")
+                      for (p, o), (status, _, ident, detail, ts) in typed[f].items() if status != "bad")
+            for f in ("order", "diagnostic")}
+
+    def rows(frame):
+        return sorted((r.partition, r.offset, r.id, r.detail, utc(r.ts), r.deleted) for r in frame.collect())
+
+    assert rows(formats.avro_order_peek(spark, base)) == want["order"]
+    both = formats.two_feed_peek(spark, base)
+    for feed, records in want.items():
+        assert rows(both.where(both.feed == feed)) == records
+
+
+def test_json_peek_delivers_every_decoded_record(spark, case):
+    base, _, _ = case
+    want = {}
+    for r in brute.read_rows(f"{base}/order_json_topic.parquet"):
+        (key, has_id, ident), (value, detail) = brute.json_key(r["key"]), brute.json_value(r["value"])
+        if key == "ok" and value != "bad":
+            want[r["partition"], r["offset"]] = (ident if has_id else "fresh", detail, value == "tombstone")
+    got = formats.json_order_peek(spark, base).collect()
+    assert len(got) == len(want)
+    for r in got:
+        ident, detail, deleted = want[r.partition, r.offset]
+        assert (r.detail, r.deleted) == (detail, deleted)
+        assert len(r.id) == 36 if ident == "fresh" else r.id == ident
+
+
+def test_rekeyed_matches(spark, case):
+    base, typed, valid = case
+    versions = brute_versions(typed)
+    found = brute_matches(valid)
+
+    def rows(frame):
+        return sorted((r.key.id, r.order_partition, r.order_offset, r.diagnostic_partition, r.diagnostic_offset,
+                       utc(r.ts), r.value.detail) for r in frame.collect())
+
+    assert rows(correlate.correlate_rekey(spark, base)) == sorted((*m, PAYLOAD) for m in found)
+    assert rows(correlate.correlate_enrich_rekey(spark, base)) == sorted(
+        (*m, (version_at(versions, m[0], m[5]) or (0, 0, 0, PAYLOAD))[3]) for m in found)
