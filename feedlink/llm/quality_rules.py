@@ -23,20 +23,26 @@ SYMBOLS = "#*$%&|<>"
 class CompressionBands:
     """Accepted ratios of plain to compressed size, for texts of up to so many bytes.
 
-    Each of ``bands`` is ``(most bytes, least ratio, greatest ratio)``. They leave
-    room around ordinary prose of several languages at that length. The same bands judge
+    Each of ``bands`` is ``(most bytes, least ratio, greatest ratio)``. The greatest ratio
+    lies about a fifth above that of ordinary prose in Latin script at that length. Scripts
+    with more bytes a character compress better, so it rises by ``wide_script`` for each
+    further byte that the characters take on average. The same bands judge
     fixed chunks of ``chunk_bytes``; a text fails when chunks outside their band
     make up more than ``chunk_share`` of it, which finds a long repetitive or
     encoded part inside an otherwise ordinary document.
     """
 
-    bands: tuple = ((64, 0.0, 4.0), (256, 0.8, 4.0), (1024, 1.2, 5.0), (4096, 1.5, 6.5), (1 << 62, 1.7, 7.0))
+    bands: tuple = ((64, 0.0, 1.6), (128, 0.8, 1.7), (256, 0.8, 2.0), (512, 1.2, 2.3), (1024, 1.2, 2.7),
+                    (4096, 1.5, 3.2), (1 << 62, 1.7, 3.5))
+    wide_script: float = 0.25
     chunk_bytes: int = 8192
     chunk_share: float = 0.5
     level: int = 3
 
-    def accept(self, size: int, packed: int) -> bool:
+    def accept(self, size: int, packed: int, characters: int | None = None) -> bool:
+        """Whether ``size`` bytes may compress to ``packed``; by default each is a character."""
         low, high = next((low, high) for most, low, high in self.bands if size <= most)
+        high *= 1 + self.wide_script * (size / (characters or size) - 1)
         return low * packed <= size <= high * packed
 
 
@@ -92,6 +98,9 @@ def with_quality(docs: DataFrame, bands: CompressionBands = CompressionBands(),
     def prepare():
         packer = zstandard.ZstdCompressor(level=bands.level)
 
+        def accepted(content: bytes, packed: int) -> bool:
+            return bands.accept(len(content), packed, len(content.decode(errors="ignore")))
+
         def compression(content: bytes) -> tuple[float, float, bool]:
             size, bad = len(content), 0
             if not size:
@@ -99,8 +108,8 @@ def with_quality(docs: DataFrame, bands: CompressionBands = CompressionBands(),
             packed = len(packer.compress(content))
             for at in range(0, size, bands.chunk_bytes) if size > bands.chunk_bytes else ():
                 part = content[at: at + bands.chunk_bytes]
-                bad += len(part) * (not bands.accept(len(part), len(packer.compress(part))))
-            return size / packed, bad / size, bands.accept(size, packed) and bad <= bands.chunk_share * size
+                bad += len(part) * (not accepted(part, len(packer.compress(part))))
+            return size / packed, bad / size, accepted(content, packed) and bad <= bands.chunk_share * size
 
         def judge(batch):
             columns = []

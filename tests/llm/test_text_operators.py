@@ -94,6 +94,30 @@ def test_quality_counts(docs):
     assert not quality_rules.CompressionBands().accept(5000, 4900)
 
 
+PROSE = [
+    "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience and "
+    "should act towards one another in a spirit of brotherhood. Everyone is entitled to all the rights and freedoms set "
+    "forth in this Declaration, without distinction of any kind, such as race, colour, sex, language, religion, "
+    "political or other opinion, national or social origin, property, birth or other status.",
+    "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны "
+    "поступать в отношении друг друга в духе братства. Каждый человек должен обладать всеми правами и всеми свободами, "
+    "провозглашенными настоящей Декларацией, без какого бы то ни было различия.",
+    "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है। उन्हें बुद्धि और अन्तरात्मा की देन प्राप्त है और परस्पर "
+    "उन्हें भाईचारे के भाव से बर्ताव करना चाहिए। सभी को इस घोषणा में सन्निहित सभी अधिकारों और आज़ादियों को प्राप्त करने का हक़ है।",
+]
+
+
+def test_repeated_words_fail_where_prose_passes(spark):
+    clean = [" ".join(text.split()[:n]) for text in PROSE for n in (22, 35, 100)]
+    # Made-up texts in which every word stands five times in a row.
+    stuck = [" ".join(word for word in text.split()[:n] for _ in range(5)) for text in PROSE for n in (8, 12, 50)]
+    rows = spark.createDataFrame([(text, True) for text in clean] + [(text, False) for text in stuck],
+                                 "text string, good boolean")
+    for row in quality_rules.with_quality(rows).collect():
+        assert not row.quality.base_failed
+        assert row.quality.kept == row.good, (row.text, row.quality.ratio)
+
+
 @pytest.mark.parametrize("block_bytes", [8 << 20, 300])
 def test_contamination(spark, docs, block_bytes):
     items = [(1, PASSAGE), (1, PASSAGE), (2, "one two"), (3, None), (None, prose(20)), (4, prose(50)), (10, "漢字 x")]
