@@ -124,14 +124,16 @@ class ItemWindows:
                 yield items[entry], places[entry], np.repeat(positions, count), length
 
 
-def joined(items, places, positions, length: int) -> list:
-    """Matches ``(item, place, position, length)`` with windows that continue each other made one."""
+def joined(items, places, positions, length: int, word_bounds: np.ndarray) -> list:
+    """Matches ``(item, place, position, length)`` with windows that continue each other in a row made one."""
     if not len(positions):
         return []
     order = np.lexsort((positions, positions - places, items))
     items, places, positions = items[order], places[order], positions[order]
+    rows = np.searchsorted(word_bounds, positions, "right")
     new = np.ones(len(order), bool)
-    new[1:] = ((items[1:] != items[:-1]) | (positions[1:] - places[1:] != positions[:-1] - places[:-1])
+    new[1:] = ((items[1:] != items[:-1]) | (rows[1:] != rows[:-1])
+               | (positions[1:] - places[1:] != positions[:-1] - places[:-1])
                | (positions[1:] > positions[:-1] + length))
     firsts = np.flatnonzero(new)
     lasts = np.append(firsts[1:], len(order)) - 1
@@ -176,7 +178,7 @@ def with_contamination(docs: DataFrame, items: DataFrame, window: int = 13, leas
                     found: list = [[] for _ in range(block.rows)]
                     change = np.zeros(len(words) + 1, np.int64)
                     for items_of, places, positions, length in windows.matches(words, bounds):
-                        for item, place, at, size in joined(items_of, places, positions, length):
+                        for item, place, at, size in joined(items_of, places, positions, length, bounds):
                             row = int(np.searchsorted(bounds, at, "right")) - 1
                             found[row].append({"item_id": windows.ids[item], "item_start": place,
                                                "start": at - int(bounds[row]), "length": size})

@@ -137,6 +137,18 @@ def test_contamination(spark, docs, block_bytes):
         assert (row.n_words, row.n_hit, {m.item_id for m in row.matches}) == (len(words), len(hit), ids)
 
 
+@pytest.mark.parametrize("block_bytes", [8 << 20, 100])
+def test_a_passage_split_over_two_documents_is_found_in_both(spark, block_bytes):
+    words = PASSAGE.split()
+    texts = [(0, " ".join(words[:20])), (1, " ".join(words[20:]) + " " + prose(30)), (2, prose(30))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([("a", PASSAGE), ("b", prose(40))], "item_id string, text string")
+    found = decontamination.with_contamination(docs, items, block_bytes=block_bytes).orderBy("doc_id").collect()
+    assert [[tuple(m) for m in row.contamination.matches] for row in found] == [
+        [("a", 0, 0, 20)], [("a", 20, 0, 20)], []]
+    assert [row.contamination.n_hit for row in found] == [20, 20, 0]
+
+
 def test_archives_give_pages_back(spark):
     pages = [(3, "http://a/ü?x=1", "x" * 200), (1, None, "x" * 200), (2, "b", "short"), (4, "c\r\nd", "short"),
              (5, "e", None), (6, "f", "WARC/1.1\r\n\r\n" * 20), (7, "g", "x" * 200)]
