@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlink.llm.components import connected_components
@@ -140,13 +140,19 @@ def set_id(members: np.ndarray) -> int:
     return int(mix(digest[:1] * np.uint64(3) + digest[1:]).view(np.int64)[0])
 
 
+def row_key() -> Column:
+    """The key by which a row's text is fetched again; it is never null and tells texts with the same id apart."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def set_profiles(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, is_first, parity_*`` of every row.
+    """``doc_id, row_key, n_shingles, set_id, is_first, parity_*`` of every row.
 
     ``is_first`` marks the first of several equal sets within a task, so that a
     frequent set takes part in later shuffles once per task.
     """
-    schema = "doc_id long, n_shingles long, set_id long, is_first boolean, " + ", ".join(f"{c} long" for c in PARITIES)
+    schema = ("doc_id long, row_key long, n_shingles long, set_id long, is_first boolean, "
+              + ", ".join(f"{c} long" for c in PARITIES))
 
     def profile(batches):
         seen = {None}
@@ -160,11 +166,11 @@ def set_profiles(docs: DataFrame, n: int) -> DataFrame:
                 parities.append(parity_bits(members) if first[-1] else np.zeros(PARITY_WORDS, np.int64))
             bits = np.array(parities, np.int64).reshape(-1, PARITY_WORDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                  pa.array(first, pa.bool_()), *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(PARITY_WORDS))],
-                names=["doc_id", "n_shingles", "set_id", "is_first", *PARITIES])
+                names=["doc_id", "row_key", "n_shingles", "set_id", "is_first", *PARITIES])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, schema)
+    return docs.select(F.col("doc_id").cast("long"), row_key(), "text").mapInArrow(profile, schema)
 
 
 def set_signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -263,15 +269,18 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, owners: DataFrame, n: int,
     """The rows of ``pairs(a, b)`` (set ids) that reach the similarity threshold."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = stored(owners.join(wanted, "set_id", "left_semi"), "wanted")
+    wanted = stored(owners.join(wanted, "set_id", "left_semi").select("set_id", "row_key"), "wanted")
 
     def members(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), n)],
-                                                  pa.binary())], names=["set_id", "members"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(wanted), "doc_id").select("set_id", "text")
+            # A text that has the same key by chance has another set.
+            found = [(name, own.tobytes()) for name, own in zip(batch.column("set_id").to_pylist(),
+                                                                ngram_sets(batch.column("text"), n))
+                     if len(own) and set_id(own) == name]
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
+                                              pa.array([f[1] for f in found], pa.binary())], names=["set_id", "members"])
+
+    texts = docs.select(row_key(), "text").join(broadcast_if_small(wanted), "row_key").select("set_id", "text")
     sets = stored(texts.mapInArrow(members, "set_id long, members binary").dropDuplicates(["set_id"]), "sets")
 
     def decide(batches):
@@ -309,7 +318,7 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     """
     profiles = stored(set_profiles(docs, n), "profiles")
     owners = stored(profiles.where("set_id is not null").groupBy("set_id")
-                    .agg(F.min("doc_id").alias("doc_id")), "owners")
+                    .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key")), "owners")
     by_signature = set_signatures(docs, n, percent).selectExpr(
         "signature", "set_id", "own_level", "min(set_id) over (partition by signature) as hub",
         "max(set_id) over (partition by signature) as last", "max(own_level) over (partition by signature) as needed")

@@ -57,6 +57,18 @@ def test_components_equal_all_pairs(docs):
         (i, len(sets[i]), label[i]) for i in [*range(len(sets)), 0])
 
 
+def test_texts_with_shared_or_missing_ids_keep_their_links(spark):
+    draw = random.Random(11)
+    a, b, c, d = (" ".join(draw.choice(VOCABULARY) for _ in range(100)) for _ in range(4))
+    # Made-up rows: four texts under one id, each with a near copy, and a text without an id between two near copies.
+    rows = [(1, a), (1, b), (1, c), (1, d), (2, a + " end"), (3, b + " end"), (4, c + " end"), (5, d + " end"),
+            (None, BASE), (8, "start " * 4 + BASE), (9, BASE + " end" * 4), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = jaccard_join.link_similar_documents(docs, 4, 92).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [
+        (0, 0), (0, 8), (1, 1), (1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (8, 8), (9, 8)]
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 @pytest.mark.parametrize("size", [5, 60, 1000, 20000])
 def test_signatures_tell_similar_sets_from_others(percent, size):
