@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlink.llm import (chat_format, decontamination, jaccard_join, language_id, license_scan, quality_classifier,
-                          quality_rules, segmentation, token_counts, warc)
+                          quality_rules, segmentation, simhash_dedup, source_audit, token_counts, warc, whitening)
 from feedlink.llm.storage import broadcast_if_small, stored
 
 
@@ -89,6 +89,40 @@ def licensed_documents(spark: SparkSession, base: str) -> DataFrame:
     return license_scan.scan_licenses(table(spark, base, "documents"))
 
 
+def fingerprinted_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The fingerprint of every document and the group of near duplicates that it belongs to."""
+    linked = simhash_dedup.link_fingerprints(table(spark, base, "documents"), n=4)
+    return linked.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding in whitened components, fitted on 64ths as whole numbers so that all tasks agree on the sums.
+
+    ``deviation`` is the squared distance from the mean times the squared number of rows, a whole number; one
+    beyond the range of a long is an error.
+    """
+    clean = whitening.clean_vectors(table(spark, base, "embeddings"), "vec_id", "embedding")
+    steps = stored(clean.select("id", F.expr("transform(vector, v -> double(floor(64 * v) + 1000000))").alias("vector")),
+                   "vectors")
+    fitted = whitening.fit_whitening(steps, most=32)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    sums = F.array(*(F.lit(int(s)) for s in fitted.sums))
+    shares = F.array(*(F.lit(float(v / fitted.total_variance)) for v in fitted.variances))
+    distance = F.aggregate(F.zip_with("vector", sums, lambda x, s: fitted.n * x.cast("long") - s),
+                           F.lit(0).cast("long"), lambda total, d: total + d * d)
+    rows = whitening.with_whitened(steps, fitted).select("id", distance.alias("deviation"), F.posexplode("whitened"))
+    return rows.select(F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+                       "deviation", F.col("col").alias("whitened"), shares[F.col("pos")].alias("explained"),
+                       F.lit(whitening.identity_error(steps, fitted)).alias("identity_error"))
+
+
+def compared_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each one apart."""
+    return source_audit.audit_sources(table(spark, base, "documents"))
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format conversations for training and describe what reads back from the result."""
     read = chat_format.read_conversations(chat_format.format_conversations(conversations))
