@@ -22,6 +22,12 @@ from feedlink.llm.pieces import BLANK, Vocabulary, WordCache, normalizer
 # Scores are summed as integers, so that equal sums are equal in any order.
 UNIT = 1 << 32
 NEVER = float("-inf")
+# The loss of a word that has no second segmentation.
+NO_OTHER = 1 << 62
+# Words that are kept from one batch to the next.
+MOST_WORDS = 200_000
+# Characters of text that are split into words at once.
+ENCODED_TOGETHER = 1_000_000
 
 
 class WordLattice:
@@ -56,21 +62,23 @@ class WordLattice:
         its second best way in, so the least such gap is the loss.
         """
         size = len(word)
-        forward, second = [0] + [NEVER] * size, [NEVER] * (size + 1)
-        back, pieces = [0] * (size + 1), [b""] * (size + 1)
-        for end, (length, _, (score, ids)) in self.edges(word):
+        forward, second, back = [0] + [NEVER] * size, [NEVER] * (size + 1), [None] * (size + 1)
+        for end, edge in self.edges(word):
             end += 1
-            score += forward[end - length]
+            score = edge[2][0] + forward[end - edge[0]]
             if score > forward[end]:
-                forward[end], second[end], back[end], pieces[end] = score, forward[end], end - length, ids
+                second[end] = forward[end]
+                forward[end] = score
+                back[end] = edge
             elif score > second[end]:
                 second[end] = score
-        found, loss, at = [], -NEVER, size
+        found, loss, at = [], NO_OTHER, size
         while at:
-            found.append(pieces[at])
+            length, _, (_, ids) = back[at]
+            found.append(ids)
             if forward[at] - second[at] < loss:
                 loss = forward[at] - second[at]
-            at = back[at]
+            at -= length
         found.reverse()
         return b"".join(found), forward[size], loss
 
@@ -96,7 +104,39 @@ class WordLattice:
         return found
 
 
-def text_alternatives(losses: list, search, n: int) -> list:
+class WordTable(dict):
+    """Numbers words in order of their first use and keeps their best segmentations in flat arrays."""
+
+    def __init__(self, best):
+        super().__init__()
+        self.best, self.new = best, []
+        self.ids = np.zeros(0, np.int32)
+        # Of each word: where its ids start and how many there are, its score, and what its next segmentation loses.
+        self.rows = np.zeros((4, 0), np.int64)
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(self.best(word))
+        number = self[word] = len(self)
+        return number
+
+    def add_new(self) -> None:
+        """Take the words numbered since the last call into the arrays."""
+        if self.new:
+            ids, scores, losses = zip(*self.new)
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            starts = len(self.ids) + np.cumsum(lengths) - lengths
+            self.rows = np.concatenate((self.rows, np.array([starts, lengths, scores, losses])), axis=1)
+            self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(ids), np.int32)))
+            self.new = []
+
+
+def joined_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
+def text_alternatives(losses: np.ndarray, search, n: int) -> list:
     """The next ``n - 1`` segmentations of a text after the best one, from those of its words.
 
     ``losses`` has what each word's second segmentation loses, and ``search(i)`` returns the
@@ -104,7 +144,11 @@ def text_alternatives(losses: list, search, n: int) -> list:
     that differ from the best segmentation and their pieces. Only the ``n - 1``
     words with the least losses can take part, so only they are searched.
     """
-    chosen = [i for loss, i in heapq.nsmallest(n - 1, zip(losses, range(len(losses)))) if loss < -NEVER]
+    if n < 2 or not len(losses):
+        return []
+    last = min(n - 1, len(losses)) - 1
+    chosen = np.flatnonzero(losses <= np.partition(losses, last)[last])
+    chosen = [i for loss, i in sorted(zip(losses[chosen].tolist(), chosen.tolist()))[: n - 1] if loss < NO_OTHER]
     ways = [search(i) for i in chosen]
     losses = [[loss for loss, _ in way] for way in ways]
     agenda, seen, found = [(0, (0,) * len(losses))], set(), []
@@ -131,16 +175,22 @@ class Decoder:
     """Text from piece ids: pieces one after the other, blanks restored, the added first one removed."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.parts = {i: p.replace(BLANK, " ").encode() for p, i in vocabulary.ids.items()}
-        self.parts |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+        parts = {i: p.replace(BLANK, " ").encode() for p, i in vocabulary.ids.items()}
+        parts |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+        self.parts = pa.array([parts.get(i, b"") for i in range(max([*parts, vocabulary.unknown_id]) + 1)], pa.large_binary())
 
-    def __call__(self, ids: list) -> str:
-        text = b"".join([self.parts.get(i, b"") for i in ids]).decode(errors="replace")
-        return text[1:] if text.startswith(" ") else text
+    def __call__(self, ids: np.ndarray, bounds: np.ndarray) -> list:
+        """The UTF-8 bytes of several texts; text ``i`` has the pieces ``ids[bounds[i]:bounds[i + 1]]``."""
+        found = self.parts.take(pa.array(ids))
+        _, offsets, data = found.buffers()
+        at = np.frombuffer(offsets, np.int64, len(ids) + 1, found.offset * 8)[bounds].tolist()
+        data = memoryview(data if data is not None else b"")
+        return [bytes(data[start + (data[start: start + 1] == b" "): end]) for start, end in zip(at[:-1], at[1:])]
 
 
-ALTERNATIVE = pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
-    [("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))])
+def lists(counts: list, values: pa.Array) -> pa.Array:
+    """``values`` cut into lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *counts]).astype(np.int32), values)
 
 
 def with_pieces(docs: DataFrame, model: bytes, n: int = 4, keep=None) -> DataFrame:
@@ -149,7 +199,8 @@ def with_pieces(docs: DataFrame, model: bytes, n: int = 4, keep=None) -> DataFra
     ``ids`` and ``score`` (log probability) are the best one's; ``alternatives`` lists the next ones
     by their scores and by what they change in ``ids`` (see ``apply_changes``). ``n_pieces`` is the
     length of ``ids``, and ``restored`` says whether decoding them gives the text back. ``model`` is
-    a serialized SentencePiece model. A null text is encoded like an empty one, as no pieces.
+    a serialized SentencePiece model. A null text is encoded like an empty one, as no pieces. Each of
+    several repeated rows gets the same result; an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -157,26 +208,47 @@ def with_pieces(docs: DataFrame, model: bytes, n: int = 4, keep=None) -> DataFra
         vocabulary = Vocabulary.load(shared.value)
         lattice, decode = WordLattice(vocabulary), Decoder(vocabulary)
         normalize, split = normalizer(shared.value), vocabulary.words.findall
-        best = WordCache(lattice.best).__getitem__
+        table = WordTable(lattice.best)
         ways = WordCache(lambda word: lattice.search(word, n), 10_000)
 
-        def encode(text: str) -> tuple:
-            words = split(normalize(text))
-            parts, scores, losses = zip(*map(best, words)) if words else ((), (), ())
-            ids, total = np.frombuffer(b"".join(parts), np.int32), sum(scores)
-            lengths = np.array([len(p) for p in parts], np.int64) // 4
-            starts = np.cumsum(lengths) - lengths
-            others = [{"score": (total - loss) / UNIT, "changes": [
-                {"at": starts[i], "length": lengths[i], "ids": np.frombuffer(other, np.int32)} for i, other in changes]}
-                for loss, changes in text_alternatives(losses, lambda i: ways[words[i]], n)]
-            return ids, total / UNIT, others, decode(ids.tolist()) == text
+        def encode(texts: list) -> tuple:
+            """Piece ids of all texts, and per text their number, score and alternatives, and whether they give it back."""
+            nonlocal table
+            if len(table) > MOST_WORDS:
+                table = WordTable(lattice.best)
+            words_of = [split(normalize(text)) for text in texts]
+            numbers_of = [np.array([table[word] for word in words], np.int64) for words in words_of]
+            table.add_new()
+            ids, totals, others = [], [], []
+            for words, numbers in zip(words_of, numbers_of):
+                starts, lengths, scores, losses = table.rows[:, numbers]
+                ids.append(table.ids[joined_runs(starts, lengths)])
+                totals.append(int(scores.sum()))
+                before = np.cumsum(lengths) - lengths
+                others.append([((totals[-1] - loss) / UNIT, [(before[i], lengths[i], other) for i, other in changes])
+                               for loss, changes in text_alternatives(losses, lambda i: ways[words[i]], n)])
+            counts, ids = [len(own) for own in ids], np.concatenate(ids)
+            decoded = decode(ids, np.cumsum([0, *counts]))
+            return ids, list(zip(counts, totals, others, (own == text.encode() for own, text in zip(decoded, texts))))
 
         def judge(batch):
-            ids, scores, others, restored = zip(*(encode(t.as_py() or "") for t in batch.column("text")))
-            counts = np.array([len(i) for i in ids], np.int64)
-            offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            return [counts, pa.ListArray.from_arrays(offsets, np.concatenate(ids)), np.array(scores, np.float64),
-                    pa.array(others, pa.list_(ALTERNATIVE)), np.array(restored)]
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            ends = np.cumsum([len(t) for t in texts])
+            cuts = np.searchsorted(ends, np.arange(ENCODED_TOGETHER, ends[-1] + 1, ENCODED_TOGETHER), "right")
+            bounds = np.unique([0, *cuts, len(texts)])
+            parts = [encode(texts[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
+            counts, totals, others, restored = zip(*(row for _, rows in parts for row in rows))
+            ways_of = [way for own in others for way in own]
+            changes = [change for _, own in ways_of for change in own]
+            new_ids = pa.array(np.frombuffer(b"".join([c[2] for c in changes]), np.int32))
+            changed = pa.StructArray.from_arrays(
+                [pa.array([c[0] for c in changes], pa.int32()), pa.array([c[1] for c in changes], pa.int32()),
+                 lists([len(c[2]) // 4 for c in changes], new_ids)], ["at", "length", "ids"])
+            alternatives = pa.StructArray.from_arrays(
+                [pa.array([score for score, _ in ways_of], pa.float64()), lists([len(own) for _, own in ways_of], changed)],
+                ["score", "changes"])
+            return [np.array(counts, np.int64), lists(counts, pa.array(np.concatenate([ids for ids, _ in parts]))),
+                    np.array(totals, np.float64) / UNIT, lists([len(own) for own in others], alternatives), np.array(restored)]
 
         return judge
 
