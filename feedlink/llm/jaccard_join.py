@@ -17,7 +17,8 @@ reaches a threshold. The join is exact:
    are still in different components are then compared with each other, so no link
    between components is missed.
 4. Pairs first pass an exact bound (parities of n-gram counts per bin can differ
-   in no more places than the sets do). The remaining ones are decided by a
+   in no more places than the sets do). Sets with more n-grams than bins have a second
+   parity with as many bins as they need. The remaining pairs are decided by a
    prefix tree that holds the globally ordered sets of one hub's partners:
    partners share the overlap counted on their common path, and a subtree is left
    as soon as the n-grams still to come cannot reach the needed overlap.
@@ -134,6 +135,15 @@ def parity_bits(members: np.ndarray) -> np.ndarray:
     return np.packbits(bins.astype(np.uint8)).view(np.int64)
 
 
+def fine_parity(members: np.ndarray) -> np.ndarray | None:
+    """The parities of a large set in at least one bin per n-gram, their number a power of two; None for others."""
+    if len(members) <= 64 * PARITY_WORDS:
+        return None
+    bins = 1 << (len(members) - 1).bit_length()
+    odd = np.bincount((members >> np.uint64(20)).astype(np.int64) % bins, minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def set_id(members: np.ndarray) -> int:
     """The identity of a set, equal for equal sets."""
     digest = mix(np.array([np.sum(mix(members)), len(members)], np.uint64))
@@ -146,29 +156,30 @@ def row_key() -> Column:
 
 
 def set_profiles(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, row_key, n_shingles, set_id, is_first, parity_*`` of every row.
+    """``doc_id, row_key, n_shingles, set_id, is_first, fine, parity_*`` of every row.
 
-    ``is_first`` marks the first of several equal sets within a task, so that a
+    ``fine`` has the ``fine_parity`` of large sets. ``is_first`` marks the first of several equal sets within a task, so that a
     frequent set takes part in later shuffles once per task.
     """
-    schema = ("doc_id long, row_key long, n_shingles long, set_id long, is_first boolean, "
+    schema = ("doc_id long, row_key long, n_shingles long, set_id long, is_first boolean, fine array<long>, "
               + ", ".join(f"{c} long" for c in PARITIES))
 
     def profile(batches):
         seen = {None}
         for batch in batches:
-            sizes, ids, first, parities = [], [], [], []
+            sizes, ids, first, fine, parities = [], [], [], [], []
             for members in ngram_sets(batch.column("text"), n):
                 sizes.append(len(members))
                 ids.append(set_id(members) if len(members) else None)
                 first.append(ids[-1] not in seen)
                 seen.add(ids[-1])
+                fine.append(fine_parity(members) if first[-1] else None)
                 parities.append(parity_bits(members) if first[-1] else np.zeros(PARITY_WORDS, np.int64))
             bits = np.array(parities, np.int64).reshape(-1, PARITY_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(first, pa.bool_()), *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(PARITY_WORDS))],
-                names=["doc_id", "row_key", "n_shingles", "set_id", "is_first", *PARITIES])
+                 pa.array(first, pa.bool_()), pa.array(fine, pa.list_(pa.int64())), *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(PARITY_WORDS))],
+                names=["doc_id", "row_key", "n_shingles", "set_id", "is_first", "fine", *PARITIES])
 
     return docs.select(F.col("doc_id").cast("long"), row_key(), "text").mapInArrow(profile, schema)
 
@@ -308,6 +319,22 @@ def can_be_similar(left: str, right: str, percent: int):
             & (differ * (100 + percent) <= (size_a + size_b) * (100 - percent)))
 
 
+def without_large_strangers(pairs: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs(a, b)`` that the fine parities of ``large(set_id, n_shingles, fine)`` don't rule out.
+
+    Of two parities the one with twice as many bins is folded, so that the bins agree.
+    """
+    folded = ("if(size({0}) > size({1}), zip_with(slice({0}, 1, size({1})), slice({0}, size({1}) + 1, size({1})), (v, w) -> v ^ w), {0})")
+    differ = F.expr(f"aggregate(zip_with({folded.format('of_a', 'of_b')}, {folded.format('of_b', 'of_a')}, "
+                    "(v, w) -> bit_count(v ^ w)), 0, (total, n) -> total + n)")
+    sized = pairs
+    for side in ("a", "b"):
+        sized = sized.join(large.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                        F.col("fine").alias(f"of_{side}")), side, "left")
+    possible = differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+    return sized.where(F.when(F.expr("of_a is null or of_b is null"), True).otherwise(possible)).select("a", "b")
+
+
 def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text, ...)``.
 
@@ -328,6 +355,8 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
                     .select("set_id", "n_shingles", *PARITIES)
                     .join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]),
                     "traits")
+    large = stored(profiles.where("is_first and fine is not null").select("set_id", "n_shingles", "fine")
+                   .dropDuplicates(["set_id"]), "large")
 
     def bounded(pairs: DataFrame) -> DataFrame:
         return (pairs.alias("p").join(traits.alias("x"), F.expr("p.a = x.set_id"))
@@ -340,7 +369,7 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     partners = met.select("set_id", F.explode("met").alias("partner"))
     few = partners.where("set_id <> partner").select(F.greatest("set_id", "partner").alias("b"),
                                                      F.least("set_id", "partner").alias("a")).distinct()
-    candidates = stored(bounded(few), "candidates")
+    candidates = stored(without_large_strangers(stored(bounded(few), "candidates"), large, percent), "candidates")
 
     def joined_by_one_pair_each(pairs: DataFrame) -> DataFrame:
         """Links among the given pairs, of which each set needs to try one only."""
@@ -368,6 +397,7 @@ def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
         "x.signature = y.signature and x.set_id < y.set_id and x.label <> y.label and (x.own_level or y.own_level)")
         & can_be_similar("x", "y", percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "across")
+    across = without_large_strangers(across, large, percent)
     links = links.union(stored(similar_pairs(across, docs, owners, n, percent), "links"))
     labels = connected_components(links)
 
