@@ -112,7 +112,8 @@ def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     shares = F.array(*(F.lit(float(v / fitted.total_variance)) for v in fitted.variances))
     distance = F.aggregate(F.zip_with("vector", sums, lambda x, s: fitted.n * x.cast("long") - s),
                            F.lit(0).cast("long"), lambda total, d: total + d * d)
-    rows = whitening.with_whitened(steps, fitted).select("id", distance.alias("deviation"), F.posexplode("whitened"))
+    rows = (whitening.with_whitened(steps, fitted).select("id", distance.alias("deviation"), "whitened")
+            .select("id", "deviation", F.posexplode("whitened")))
     return rows.select(F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
                        "deviation", F.col("col").alias("whitened"), shares[F.col("pos")].alias("explained"),
                        F.lit(whitening.identity_error(steps, fitted)).alias("identity_error"))

@@ -27,7 +27,7 @@ from feedlink.llm.storage import stored
 # Distinct words that a task gathers before it hands their counts over.
 MOST_WAITING = 300_000
 # Words that one task numbers.
-WORDS_NUMBERED_TOGETHER = 1 << 14
+WORDS_NUMBERED_TOGETHER = 1 << 11
 SHARES = 1_000_000_000
 SMOOTHING = 5
 
