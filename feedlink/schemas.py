@@ -43,3 +43,8 @@ MATCH_WINDOW = "60 seconds"
 # Allowed lateness of the streaming joins: the 24 h retention of a join window
 # minus its 1 minute size and the 1 minute band, i.e. 23 h 58 min.
 STREAM_LATENESS = "1438 minutes"
+
+# Partitions of every topic, numbered from 0.
+TOPIC_PARTITIONS = 12
+# Topic name of records that only move event time in their partition.
+HEARTBEAT = "heartbeat"

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlink.schemas import RAW_SCHEMA, TOPIC_TABLES
+from feedlink.schemas import HEARTBEAT, RAW_SCHEMA, TOPIC_PARTITIONS, TOPIC_TABLES
 
 
 def table_path(base: str, table: str) -> str:
@@ -84,6 +84,43 @@ def stream_raw(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
+def with_partition_watermark(log: DataFrame, lateness: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """``log``, a raw stream, with a watermark ``lateness`` behind its slowest partition.
+
+    Spark takes a watermark from the latest record it has seen and, where a query has several, uses
+    the least one. A watermark on the whole log would follow the fastest partition and drop records of
+    partitions that are read later. So each partition gets a watermark of its own, on a second
+    read of its two narrow columns that adds no rows. A partition without records holds event
+    time back; ``write_heartbeats`` moves it on.
+    """
+    timed = log.withWatermark("timestamp", lateness)
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in ("partition", "timestamp") else F.col(f.name)
+               for f in RAW_SCHEMA]
+    for partition in range(partitions):
+        clock = log.where(F.col("partition") == partition).select(*nothing).withWatermark("timestamp", lateness)
+        timed = timed.unionByName(clock.where("timestamp is null"))
+    return timed
+
+
+def write_heartbeats(spark: SparkSession, path: str, at, partitions: int = TOPIC_PARTITIONS) -> None:
+    """Append a record without key and value at time ``at`` to every partition of the log at ``path``.
+
+    Streams take nothing from it but its time, so idle partitions and the end of a finite
+    input don't hold results back.
+    """
+    number = int(at.timestamp() * 1_000_000)
+    rows = [(None, None, HEARTBEAT, partition, number, at) for partition in range(partitions)]
+    append_batch(spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1), path)
+
+
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """``path``, created as an empty folder if there is nothing yet."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+    return path
+
+
 def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per record identity.
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedlink.plans import attributes, correlate, formats
+from feedlink.sources.topics import write_heartbeats
 from feedlink.streaming import jobs
 from tests.compare import norm_rows
 from tests.conftest import data_dir
@@ -109,13 +110,9 @@ def test_order_attribute_enrich_stream_final(spark, log):
     folder = tempfile.mkdtemp(prefix="feedlink-stream-")
     for k in range(PARTS):
         land(parts, folder, k)
-    # A made-up record far in the future marks the end of the finite input.
-    marker = pa.table({"key": pa.array([None], pa.binary()), "value": pa.array([None], pa.binary()),
-                       "topic": ["end"], "partition": pa.array([-1], pa.int32()),
-                       "offset": pa.array([-1], pa.int64()),
-                       "timestamp": pa.array([dt.datetime(2100, 1, 1)], pa.timestamp("us", tz="UTC"))})
+    # Heartbeats far in the future mark the end of the finite input.
     for feed in ("order", "attribute"):
-        pq.write_table(marker, f"{folder}/{feed}/part-{PARTS}.parquet")
+        write_heartbeats(spark, f"{folder}/{feed}", dt.datetime(2100, 1, 1))
     sources = {f: f"{folder}/{f}" for f in FEEDS}
     got = jobs.order_attribute_enrich_stream(spark, base, out=tempfile.mkdtemp(prefix="feedlink-out-"),
                                              sources=sources, max_files_per_trigger=1)
