@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlink.functions.avro import avro_int_array_encoder, avro_string_encoder
+from feedlink.operators.arrival import greatest_known, with_clock
 from feedlink.operators.joins import asof_join, interval_join
+from feedlink.operators.pairing import pair_closest
 from feedlink.plans.common import Feeds
 from feedlink.schemas import MATCH_WINDOW, PAYLOAD_LENGTH, RESULT_TOPIC
 from feedlink.sources.topics import append_batch
@@ -217,3 +219,37 @@ def enrichment_coverage_daily(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("matches"),
                  F.count(F.col("attribute")).alias("with_attribute"))
             .withColumn("share", (F.col("with_attribute") / F.col("matches")).cast("double")))
+
+
+def order_diagnostic_pairing(spark: SparkSession, base: str, within=MATCH_WINDOW) -> DataFrame:
+    """Each order with at most one diagnostic of its id and the other way round, closest in time first."""
+    feeds = Feeds(spark, base)
+    pairs = pair_closest(feeds.valid("order", with_detail=False), feeds.valid("diagnostic", with_detail=False), within)
+    return pairs.select("id", F.col("left.partition").alias("order_partition"), F.col("left.offset").alias("order_offset"),
+                        F.col("right.partition").alias("diagnostic_partition"), F.col("right.offset").alias("diagnostic_offset"),
+                        F.floor((F.col("right.t") - F.col("left.t")) / 1000).cast("long").alias("delay_ms"))
+
+
+def enrichment_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose attribute turned out different because a version arrived late.
+
+    A version counts as published once its topic partition's clock had reached it: its arrival time is the greatest
+    timestamp up to its offset, whatever the records. ``published_detail`` comes from the versions that had arrived by
+    the order's time, ``corrected_detail`` from all versions up to that time. Both fall back to the order's own payload.
+    """
+    feeds = Feeds(spark, base)
+    arrivals = with_clock(feeds.raw("attribute").select("topic", "partition", "offset", "timestamp").distinct()).select(
+        "partition", "offset", F.greatest("timestamp", "clock").alias("arrival"))
+    versions = feeds.attribute_versions().join(arrivals, ["partition", "offset"]).select(
+        "id", "ts", "arrival", F.struct("ts", "offset", "partition", "deleted", "detail").alias("version"))
+    orders = feeds.valid("order", with_detail=False)
+    found = greatest_known(orders, versions.withColumnRenamed("arrival", "known"), "id", "ts", "published")
+    found = greatest_known(found, versions.withColumnRenamed("ts", "known"), "id", "ts", "corrected")
+    changed = found.where("not (published.ts <=> corrected.ts and published.offset <=> corrected.offset "
+                          "and published.partition <=> corrected.partition)")
+    payloads = feeds.valid("order").select("partition", "offset", F.col("detail").alias("own"))
+    published, corrected = (F.when(F.expr(f"{v} is not null and not {v}.deleted"), F.col(f"{v}.detail")).otherwise(F.col("own"))
+                            for v in ("published", "corrected"))
+    return (changed.join(payloads, ["partition", "offset"])
+            .select("id", "partition", "offset", "ts", published.alias("published_detail"), corrected.alias("corrected_detail"))
+            .where("published_detail <> corrected_detail"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlink.functions.avro import decode_columns, frame_schema_id
+from feedlink.operators.arrival import with_clock
 from feedlink.operators.decode import key_decoder
 from feedlink.plans.common import Feeds
 from feedlink.schemas import AVRO_FEEDS
@@ -65,23 +66,9 @@ def bad_record_quarantine(spark: SparkSession, base: str, out: str | None = None
 
 def late_records(records: DataFrame, gap_ms: int, bucket_offsets: int = 100_000) -> DataFrame:
     """Records whose timestamp lies more than ``gap_ms`` behind the greatest
-    timestamp of a lower offset in the same topic partition.
-
-    The running maximum is computed within blocks of ``bucket_offsets``
-    offsets; each block's carry-in is the maximum of all earlier blocks, from a
-    coarse pass over per-block maxima. A partition is never sorted in one task.
-    """
-    df = records.withColumn("_ob", F.floor(F.col("offset") / bucket_offsets))
-    blocks = df.groupBy("topic", "partition", "_ob").agg(F.max("timestamp").alias("_bmax"))
-    w_coarse = Window.partitionBy("topic", "partition").orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("topic", "partition", "_ob", F.max("_bmax").over(w_coarse).alias("_carry"))
-    w_fine = Window.partitionBy("topic", "partition", "_ob").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1)
-    inside = df.withColumn("_in", F.max("timestamp").over(w_fine))
-    joined = inside.join(carry, ["topic", "partition", "_ob"], "left")
-    prior = F.greatest("_in", "_carry")
-    lag = F.unix_micros(prior) - F.unix_micros(F.col("timestamp"))
-    return (joined.withColumn("_lag", lag).where(F.col("_lag") > gap_ms * 1000)
+    timestamp of a lower offset in the same topic partition."""
+    lag = F.unix_micros("clock") - F.unix_micros("timestamp")
+    return (with_clock(records, bucket_offsets).withColumn("_lag", lag).where(F.col("_lag") > gap_ms * 1000)
             .select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                     F.floor(F.col("_lag") / 1000).cast("long").alias("lag_ms")))
 
@@ -94,6 +81,35 @@ def late_record_report(spark: SparkSession, base: str, gap_seconds: int = 60) ->
     return late_records(records, gap_seconds * 1000)
 
 
+def correlation_lag_by_partition(spark: SparkSession, base: str) -> DataFrame:
+    """How far records lie behind their partition's clock: counts and exact quantiles per Avro topic partition.
+
+    The quantiles come from counts per lag. These are summed up within each minute of lag, on
+    top of the totals of the minutes before it, so no partition is sorted in one task.
+    """
+    feeds = Feeds(spark, base)
+    records = _union([feeds.raw(f).select("topic", "partition", "offset", "timestamp") for f in AVRO_FEED_NAMES]).distinct()
+    behind = F.greatest(F.coalesce(F.unix_micros("clock") - F.unix_micros("timestamp"), F.lit(0)), F.lit(0))
+    where = ["topic", "partition"]
+    counts = (with_clock(records).select(*where, behind.alias("us")).withColumn("lag", F.expr("us div 1000"))
+              .groupBy(*where, F.expr("lag div 60000").alias("minute"), "lag")
+              .agg(F.count("*").alias("n"), F.count_if(F.col("us") > 0).alias("late")))
+    minutes = counts.groupBy(*where, "minute").agg(F.sum("n").alias("in_minute"))
+    earlier = Window.partitionBy(*where).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select(*where, "minute", F.coalesce(F.sum("in_minute").over(earlier), F.lit(0)).alias("below"),
+                             F.sum("in_minute").over(Window.partitionBy(*where)).alias("total"))
+    so_far = Window.partitionBy(*where, "minute").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    summed = counts.withColumn("inside", F.sum("n").over(so_far)).join(minutes, [*where, "minute"])
+    reached = F.col("below") + F.col("inside")
+
+    def quantile(thousandths: int):
+        return F.min(F.when(reached * 1000 >= F.col("total") * thousandths, F.col("lag")))
+
+    return summed.groupBy(*where).agg(
+        F.sum("n").alias("records"), F.sum("late").alias("late_records"), quantile(500).alias("p50_lag_ms"),
+        quantile(990).alias("p99_lag_ms"), quantile(999).alias("p999_lag_ms"), F.max("lag").alias("max_lag_ms"))
+
+
 def hot_key_report(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
     """The ``top`` ids with most valid records per Avro topic, with their share."""
     feeds = Feeds(spark, base)
