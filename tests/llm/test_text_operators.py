@@ -226,3 +226,15 @@ def test_stages_keep_the_columns(spark, small):
     for _, stage in corpus_pipeline.STAGES[:1] + corpus_pipeline.STAGES[2:4]:
         kept = stage(spark, docs, small)
         assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+
+
+def test_long_texts_equal_all_pairs(spark):
+    """Sets around the sizes at which the finer parities double their bins."""
+    base, other = prose(4000).split(), prose(4200).split()
+    texts = [" ".join(words) for words in (base, base[:3700], base + other[:200], base[:2000] + other[:2000], other, other[300:])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    assert all((100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])) == (a // 3 == b // 3 == 0 or {a, b} == {4, 5})
+               for a in range(6) for b in range(a) if 3 not in (a, b))
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_similar_documents(frame).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 4}
