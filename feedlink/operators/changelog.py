@@ -61,6 +61,21 @@ def next_in_time(df: DataFrame, on: str, time_col: str, seq_col: str, into: str
     return out.select(*df.columns, F.coalesce("_in", "_following").alias(into))
 
 
+def with_previous(df: DataFrame, on: str, order_by: list[str], columns: list[str], into: str = "previous",
+                  bucket="1 hour") -> DataFrame:
+    """Add ``into``: ``columns`` of the row before each one in its key's order, null for a key's first row.
+
+    ``order_by`` starts with the event time. As in ``next_in_time``, ``lag`` runs inside
+    ``(key, time bucket)``, and a bucket's first row takes the last row of the key's previous
+    non-empty bucket, so a busy key is spread over many tasks.
+    """
+    x = df.withColumn("_b", F.floor(F.unix_micros(F.col(order_by[0])) / micros(bucket))).withColumn("_own", F.struct(*columns))
+    lasts = x.groupBy(on, "_b").agg(F.max_by("_own", F.struct(*order_by)).alias("_last"))
+    earlier = lasts.select(on, "_b", F.lag("_last").over(Window.partitionBy(on).orderBy("_b")).alias("_earlier"))
+    inside = x.withColumn("_before", F.lag("_own").over(Window.partitionBy(on, "_b").orderBy(*order_by)))
+    return inside.join(earlier, [on, "_b"], "left").select(*df.columns, F.coalesce("_before", "_earlier").alias(into))
+
+
 def validity_history(versions: DataFrame, on: str, time_col: str, seq_col: str,
                      deleted: str = "deleted", bucket="1 hour") -> DataFrame:
     """One row per non-delete version with ``valid_from`` and ``valid_to``.

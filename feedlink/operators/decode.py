@@ -117,6 +117,15 @@ def avro_valid(typed: DataFrame, tombstones: bool = False, with_detail: bool = T
     return valid_records(typed, cols, tombstones)
 
 
+def avro_without_value(raw: DataFrame, registry: Registry, topic: str) -> DataFrame:
+    """Records whose key decodes but whose value is null or does not: ``id, partition, offset, ts``, once each."""
+    df = _decoded(raw, key_decoder(registry, topic), value_decoder(registry, topic))
+    k, v = F.col("_k"), F.col("_v")
+    return (df.where(~F.col("_key_null") & k.getField("error").isNull()
+                     & (F.col("_value_null") | v.getField("error").isNotNull()))
+            .select(k.getField("id").alias("id"), "partition", "offset", "ts").distinct())
+
+
 def avro_evolved(raw: DataFrame, registry: Registry, topic: str) -> DataFrame:
     """Read values of every registered version with the subject's latest schema.
 

@@ -15,6 +15,9 @@ equi-join on ``(key, bucket)``; every pair is found exactly once.
 probes at equal times. The version in force at a bucket's start is carried in
 from a coarse pass over per-bucket last versions, whose size per key is bounded
 by the number of buckets, not by the key's traffic.
+
+``nearest_gap`` works the same way in both directions: it measures how far each
+probe is from the closest event of its key, however far that is.
 """
 
 from __future__ import annotations
@@ -146,3 +149,42 @@ def asof_join(probes: DataFrame, versions: DataFrame, on: str, probe_time: str,
     out = (fine.withColumn("_a", F.last("_v", ignorenulls=True).over(w_fine))
            .where(F.col("_o") == 1))
     return out.select(*[F.col("_p").getField(c).alias(c) for c in pcols], F.col("_a").alias(into))
+
+
+def nearest_gap(probes: DataFrame, events: DataFrame, on: str, time_col: str, into: str = "gap_us",
+                bucket="10 minutes", probe_keys: DataFrame | None = None) -> DataFrame:
+    """Add ``into``: microseconds from each probe to the closest event with equal ``on``, before or after it.
+
+    It is null where the key has no event. Both sides have the columns ``on`` and ``time_col``;
+    ``probe_keys`` is as in ``asof_join``.
+    """
+    bw = micros(bucket)
+    none = F.lit(None).cast("long")
+
+    def timed(df):
+        return df.select(F.col(on).alias("_key"), F.unix_micros(time_col).alias("_t")).withColumn("_b", F.floor(F.col("_t") / bw))
+
+    e = timed(events.where(F.col(on).isNotNull())).distinct()
+    # Coarse pass: for every bucket with probes, the closest events in the buckets before and after it.
+    buckets = (e.groupBy("_key", "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+               .unionByName(timed(probes if probe_keys is None else probe_keys).select("_key", "_b").distinct()
+                            .select("_key", "_b", none.alias("_first"), none.alias("_last")))
+               .groupBy("_key", "_b").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")))
+    # Frames that reach to the end are computed anew for every row, so times ahead use the opposite order.
+    w, others = Window.partitionBy("_key"), (Window.unboundedPreceding, -1)
+    around = buckets.select("_key", "_b", F.last("_last", True).over(w.orderBy("_b").rowsBetween(*others)).alias("_before"),
+                            F.last("_first", True).over(w.orderBy(F.desc("_b")).rowsBetween(*others)).alias("_after"))
+
+    # Fine pass within each (key, bucket), over probes, events and the two times from outside.
+    probe = F.struct(*probes.columns)
+    p = probes.select(F.col(on).alias("_key"), F.unix_micros(time_col).alias("_t"), probe.alias("_p"))
+    p = p.withColumn("_b", F.floor(F.col("_t") / bw)).withColumn("_e", none)
+    outside = around.select("_key", "_b", F.explode(F.array("_before", "_after")).alias("_t")).where("_t is not null")
+    known = e.select("_key", "_b", "_t").unionByName(outside).select(
+        "_key", "_b", "_t", F.col("_t").alias("_e"), F.lit(None).cast(p.schema["_p"].dataType).alias("_p"))
+    w, so_far = Window.partitionBy("_key", "_b"), (Window.unboundedPreceding, 0)
+    before = F.last("_e", True).over(w.orderBy("_t").rangeBetween(*so_far))
+    after = F.last("_e", True).over(w.orderBy(F.desc("_t")).rangeBetween(*so_far))
+    found = (p.unionByName(known).withColumn("_gap", F.least(F.col("_t") - before, after - F.col("_t")))
+             .where("_p is not null"))
+    return found.select(*[F.col("_p").getField(c).alias(c) for c in probes.columns], F.col("_gap").alias(into))

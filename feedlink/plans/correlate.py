@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from feedlink.functions.avro import avro_int_array_encoder, avro_string_encoder
 from feedlink.operators.arrival import greatest_known, with_clock
-from feedlink.operators.joins import asof_join, interval_join
+from feedlink.operators.decode import avro_without_value
+from feedlink.operators.joins import asof_join, interval_join, micros, nearest_gap
 from feedlink.operators.pairing import pair_closest
 from feedlink.plans.common import Feeds
-from feedlink.schemas import MATCH_WINDOW, PAYLOAD_LENGTH, RESULT_TOPIC
+from feedlink.schemas import AVRO_FEEDS, MATCH_WINDOW, PAYLOAD_LENGTH, RESULT_TOPIC
 from feedlink.sources.topics import append_batch
 
 # Width of the time buckets that spread a busy id over tasks in the lookup.
@@ -181,6 +182,28 @@ def unmatched_orders(spark: SparkSession, base: str) -> DataFrame:
         .select("id", "partition", "offset", "ts")
 
 
+def unmatched_diagnostic_causes(spark: SparkSession, base: str, within=MATCH_WINDOW) -> DataFrame:
+    """Valid diagnostics without a valid order of their id within a minute, and why.
+
+    ``cause`` is the first that holds: ``unusable`` (an order of the id is near, but its value is null or
+    does not decode), ``case`` (a valid order is near whose id differs only in the case of A-Z), ``time``
+    (the id has valid orders, all further away) or ``none``. ``gap_ms`` is the time to the id's closest valid order.
+    """
+    feeds = Feeds(spark, base)
+    feeds.keep_typed("order", "diagnostic", with_detail=False)
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    orders, diagnostics = (feeds.valid(feed, with_detail=False).withColumn("folded", F.translate("id", upper, lower))
+                           for feed in ("order", "diagnostic"))
+    unusable = avro_without_value(feeds.raw("order"), feeds.registry, AVRO_FEEDS["order"])
+    w = micros(within)
+    found = nearest_gap(diagnostics, orders, "id", "ts", "gap").where(f"gap is null or gap > {w}")
+    found = nearest_gap(found, unusable, "id", "ts", "unusable_gap", probe_keys=diagnostics)
+    found = nearest_gap(found, orders, "folded", "ts", "folded_gap", probe_keys=diagnostics)
+    cause = (F.when(F.col("unusable_gap") <= w, "unusable").when(F.col("folded_gap") <= w, "case")
+             .when(F.col("gap").isNotNull(), "time").otherwise("none"))
+    return found.select("id", "partition", "offset", "ts", cause.alias("cause"), F.floor(F.col("gap") / 1000).cast("long").alias("gap_ms"))
+
+
 def match_rate_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC hour of order time: orders, orders with a match, and matches."""
     feeds = Feeds(spark, base)

@@ -54,6 +54,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under a folder."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def batch_done(spark: SparkSession, out_path: str, batch_id: int) -> bool:
     """Whether a micro-batch already wrote its output to ``out_path``."""
     return exists(spark, f"{out_path}/_batches/{batch_id}")

@@ -12,6 +12,7 @@ import pytest
 from feedlink.plans import attributes, correlate, formats
 from feedlink.sources.topics import write_heartbeats
 from feedlink.streaming import jobs
+from pyspark.sql import functions as F
 from tests.compare import norm_rows
 from tests.conftest import data_dir
 
@@ -114,8 +115,8 @@ def test_order_attribute_enrich_stream_final(spark, log):
     for feed in ("order", "attribute"):
         write_heartbeats(spark, f"{folder}/{feed}", dt.datetime(2100, 1, 1))
     sources = {f: f"{folder}/{f}" for f in FEEDS}
-    got = jobs.order_attribute_enrich_stream(spark, base, out=tempfile.mkdtemp(prefix="feedlink-out-"),
-                                             sources=sources, max_files_per_trigger=1)
+    out = tempfile.mkdtemp(prefix="feedlink-out-")
+    got = jobs.order_attribute_enrich_stream(spark, base, out=out, sources=sources, max_files_per_trigger=1)
     want = correlate.order_attribute_enrich(spark, base)
     g = {(r.partition, r.offset): r for r in got.collect()}
     w = {(r.partition, r.offset): r for r in want.collect()}
@@ -124,6 +125,17 @@ def test_order_attribute_enrich_stream_final(spark, log):
     differ = [k for k in w if k not in g or tuple(g[k]) != tuple(w[k])]
     assert len(differ) <= len(late)
 
+    # The id with a tenth of all orders has its state in many parts, the many quiet ids have one each.
+    checkpoint = f"{out}/_checkpoints/main"
+    lookup, = {r.operatorId for r in spark.read.format("state-metadata").load(checkpoint).collect()
+               if "transformWithState" in r.operatorName}
+    state = (spark.read.format("statestore").option("operatorId", lookup).option("stateVarName", "versions").load(checkpoint)
+             .groupBy("key.id").agg(F.count_distinct("key.slot").alias("slots"), F.count_distinct("partition_id").alias("tasks")))
+    parts = {r.id: (r.slots, r.tasks) for r in state.collect()}
+    busy = Counter(r.id for r in w.values()).most_common(1)[0][0]
+    assert parts[busy][0] == 24 and parts[busy][1] > 4
+    assert sum(slots == 1 for slots, _ in parts.values()) > 0.9 * len(parts)
+
 
 def test_replayed_batches_write_each_record_once(spark):
     from feedlink.schemas import RAW_SCHEMA
