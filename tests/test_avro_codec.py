@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedlink.functions.avro import (avro_decoder, avro_int_array_encoder, decode_batch, encode_int_arrays,
-                                     encode_string_record)
-from feedlink.sources.registry import WriterSchema
+from feedlink.functions.avro import (avro_decoder, avro_int_array_encoder, avro_string_encoder, decode_batch,
+                                     encode_int_arrays, encode_string_record)
+from feedlink.plans.correlate import encoded_result
+from feedlink.sources.registry import Registry, WriterSchema
 
 V1 = WriterSchema(2, "feed.order-value", 1, (("detail", "array_int"),))
 V2 = WriterSchema(9, "feed.order-value", 2, (("detail", "array_int"), ("note", "string")), (("note", ""),))
@@ -104,3 +105,18 @@ def test_codec_as_column_functions(spark):
     enc = df.select(avro_int_array_encoder(2)(F.col("detail")).alias("v"))
     dec = enc.select(avro_decoder({2: V1}, DETAIL)(F.col("v")).alias("d")).select("d.detail")
     assert [r.detail for r in dec.collect()] == [[1, 2, 3], [], None]
+
+
+def test_keys_are_framed_by_spark_alone(spark):
+    ids = ["", "a", "x" * 63, "x" * 64, "\u00e9" * 40, "x" * 8191, "x" * 8192, "y" * 1_100_000, None]
+    keys = spark.createDataFrame([(i, id_) for i, id_ in enumerate(ids)], "i int, id string").select(
+        "i", avro_string_encoder(77)(F.col("id")).alias("key"))
+    assert [r.key and bytes(r.key) for r in keys.orderBy("i").collect()] == encode_string_record(ids, 77)
+    assert "Python" not in keys._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_payload_of_matches_is_encoded_once(spark, small):
+    columns = encoded_result(Registry.load(spark, small), F.col("ts"))
+    rows = spark.range(3).select(F.lit("a").alias("id"), F.current_timestamp().alias("ts")).select(*columns)
+    assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert {bytes(r.value)[5:] for r in rows.collect()} == {encode_int_arrays(pa.array([list(range(1, 250))]), 1)[0].as_py()[5:]}
