@@ -7,7 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from feedlink.operators.pairing import pair_closest
+from feedlink.operators.joins import micros
+from feedlink.operators.pairing import pair_closest, pair_nearby
 from feedlink.plans import correlate, reports
 from tests.brute import read_rows, typed_avro
 from tests.conftest import data_dir
@@ -62,6 +63,18 @@ def test_pairing_of_busy_ids_with_ties(spark):
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 300
 
 
+def test_a_chain_of_pairs_takes_one_pass(spark):
+    # Each record is closer to the next one than to the one before, so pairs are settled from the end.
+    t, rows = micros("6 hours") * 78_704, []
+    for i in range(300):
+        t += 40_000_000 - i * 100_000
+        rows.append(("a", i % 2, t, 0, i))
+    free = spark.createDataFrame(rows, "id string, side int, t long, partition int, offset long")
+    found = pair_nearby(free, 60_000_000, 0).collect()
+    assert {(r.offset, r.right.offset) for r in found if r.right} == {(i, i + 1) for i in range(0, 300, 2)}
+    assert all(r.right for r in found)
+
+
 def test_corrections_equal_the_sequential_ones(spark, base):
     clock, arrival = {}, {}
     for r in sorted(read_rows(f"{base}/attribute_topic.parquet"), key=lambda r: r["offset"]):
