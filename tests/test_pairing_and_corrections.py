@@ -75,6 +75,12 @@ def test_a_chain_of_pairs_takes_one_pass(spark):
     assert all(r.right for r in found)
 
 
+def test_corrections_do_not_broadcast_payloads(spark, small):
+    plan = correlate.enrichment_corrections(spark, small)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "SortMergeJoin [partition" in joins[0]
+
+
 def test_corrections_equal_the_sequential_ones(spark, base):
     clock, arrival = {}, {}
     for r in sorted(read_rows(f"{base}/attribute_topic.parquet"), key=lambda r: r["offset"]):
