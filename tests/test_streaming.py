@@ -69,6 +69,16 @@ def test_avro_republish_stream(spark, log):
     assert norm_rows(got.collect()) == norm_rows(want.collect())
 
 
+def test_piled_up_logs_are_taken_in_portions(spark, monkeypatch):
+    # A source of three files, with a limit that a single file exceeds.
+    small, folder = data_dir("sf0.01"), tempfile.mkdtemp(prefix="feedlink-tests-")
+    spark.read.parquet(f"{small}/order_topic.parquet").repartition(3).write.parquet(f"{folder}/orders")
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    got = jobs.avro_order_republish_stream(spark, small, f"{folder}/out", sources={"order": f"{folder}/orders"})
+    assert len([name for name in os.listdir(f"{folder}/out/data") if name.startswith("batch=")]) == 3
+    assert norm_rows(got.collect()) == norm_rows(formats.avro_order_republish(spark, small).collect())
+
+
 def test_json_rekey_stream(spark, log):
     got, out, _ = run_twice(spark, log, jobs.json_order_rekey_stream)
     want = formats.json_order_rekey_publish(spark, log[0])
