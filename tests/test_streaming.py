@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +13,9 @@ import pytest
 from feedlink.plans import attributes, correlate, formats
 from feedlink.sources.topics import write_heartbeats
 from feedlink.streaming import jobs
+from feedlink.streaming.asof_state import AsOfProcessor
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tests.compare import norm_rows
 from tests.conftest import data_dir
 
@@ -158,3 +161,47 @@ def test_replayed_batches_write_each_record_once(spark):
     write(df, 0)  # the same batch replayed after a restart
     write(spark.createDataFrame(rows, RAW_SCHEMA).union(df), 1)  # a later batch repeating a delivery
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
+class _ListState:
+    """A list state in memory that counts its entries."""
+
+    def __init__(self):
+        self.entries = []
+
+    def get(self):
+        return iter(self.entries)
+
+    def exists(self):
+        return bool(self.entries)
+
+    def appendList(self, entries):
+        self.entries += entries
+
+    def put(self, entries):
+        self.entries = list(entries)
+
+    def clear(self):
+        self.entries = []
+
+
+def test_lookup_state_keeps_many_rows_an_entry():
+    states = {}
+    handle = SimpleNamespace(getListState=lambda name, schema: states.setdefault(name, _ListState()),
+                             registerTimer=lambda at_ms: None)
+    lookup = AsOfProcessor(T.StructType.fromDDL("id string, t_us long"))
+    lookup.init(handle)
+    versions = [{"side": 0, "version": {"t_us": t * 1000, "seq": t, "deleted": t == 2000, "payload": b"%d" % t}, "probe": None}
+                for t in (1000, 2000, 3000)]
+    probes = [{"side": 1, "version": None, "probe": {"id": "a", "t_us": t * 1000}} for t in range(4000)]
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)
+    assert list(lookup.handleInputRows(("a", 0), iter(versions + probes), clock)) == []
+    assert len(states["pending"].entries) == 4 and len(states["versions"].entries) == 1
+
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 3500)
+    found = {r.t_us // 1000: (r.attribute_offset, r.attribute_payload) for r in lookup.handleExpiredTimer(("a", 0), clock, None)}
+    assert len(found) == 3500
+    assert (found[999], found[1000], found[2000], found[3499]) == ((None, None), (1000, b"1000"), (None, None), (3000, b"3000"))
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 5000)
+    assert {r.attribute_offset for r in lookup.handleExpiredTimer(("a", 0), clock, None)} == {3000}
+    assert not states["pending"].entries
