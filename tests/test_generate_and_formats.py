@@ -3,6 +3,9 @@
 import json
 import re
 
+from pyspark.sql import functions as F
+
+from feedlink.operators import decode
 from feedlink.plans import formats, generate
 from tests import brute
 from tests.conftest import data_dir
@@ -95,3 +98,12 @@ def test_json_to_avro_orders(spark):
         kid, det = typed[(r.partition, r.offset)]
         assert brute.decode_key(bytes(r.key), {1}) == (None, kid)
         assert brute.decode_value(bytes(r.value), {2: False}) == (None, det)
+
+
+def test_payloads_are_decoded_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(decode, "TASK_RECORDS", 50)
+    log = spark.range(3000).selectExpr("cast(cast(id as string) as binary) as key", "cast('x' as binary) as value", "'t' as topic",
+                                       "cast(id % 12 as int) as partition", "id as offset", "timestamp_millis(id) as timestamp")
+    once = decode.once_per_record(log.union(log.where("offset < 1000")))
+    sizes = [r["count"] for r in once.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 150
