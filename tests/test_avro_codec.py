@@ -120,3 +120,10 @@ def test_the_payload_of_matches_is_encoded_once(spark, small):
     rows = spark.range(3).select(F.lit("a").alias("id"), F.current_timestamp().alias("ts")).select(*columns)
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
     assert {bytes(r.value)[5:] for r in rows.collect()} == {encode_int_arrays(pa.array([list(range(1, 250))]), 1)[0].as_py()[5:]}
+
+
+def test_attributes_are_encoded_before_they_are_matched(spark, small):
+    columns = encoded_result(Registry.load(spark, small), F.col("ts"), F.col("found"), F.col("payload"))
+    rows = spark.createDataFrame([("a", True, b"framed"), ("b", False, None)], "id string, found boolean, payload binary")
+    rows = rows.coalesce(1).withColumn("ts", F.current_timestamp()).select(*columns).collect()
+    assert bytes(rows[0].value) == b"framed" and len(rows[1].value) > 249
