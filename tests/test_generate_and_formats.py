@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlink.operators import decode
 from feedlink.plans import formats, generate
+from feedlink.plans.common import Feeds
 from tests import brute
 from tests.conftest import data_dir
 
@@ -53,6 +54,12 @@ def test_feeds_share_keys_and_offsets(spark):
     assert sorted(r.feed for r in two) == ["diagnostic"] * 30 + ["order"] * 30
 
 
+def test_constant_payloads_are_not_encoded_per_row(spark):
+    feeds = Feeds(spark, data_dir("sf0.001"))
+    generated = generate.avro_feeds(feeds, 10, 1, ["order", "diagnostic", "attribute"])
+    assert "ArrowEvalPython" not in generated._jdf.queryExecution().toString()
+
+
 def test_load_run(spark):
     rows = generate.produce_load_run(spark, data_dir("sf0.001"), n=100, seed=5).collect()
     by_topic = {}
