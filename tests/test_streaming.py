@@ -119,6 +119,23 @@ def test_correlate_publish_stream(spark, log):
     assert len(w) - len(g) <= len(late)
 
 
+def test_flagship_stream_goes_on_after_a_stop(spark, log):
+    base, _, parts = log
+    folder, out = tempfile.mkdtemp(prefix="feedlink-stream-"), tempfile.mkdtemp(prefix="feedlink-out-")
+    sources = {f: f"{folder}/{f}" for f in FEEDS}
+    for k in range(PARTS):
+        land(parts, folder, k)
+        if k == PARTS - 1:
+            for feed in ("order", "diagnostic", "attribute"):
+                write_heartbeats(spark, sources[feed], dt.datetime(2100, 1, 1))
+        if k > 0:  # the first run takes two portions, the second one the rest
+            got = jobs.correlate_enrich_publish_stream(spark, base, out=out, sources=sources, max_files_per_trigger=1)
+    g, w = Counter(norm_rows(got.collect())), Counter(norm_rows(correlate.correlate_enrich_publish(spark, base).collect()))
+    late = late_identities(spark, base, 1438 * 60)
+    # Records behind the lateness allowance may be missing, as partners or as versions.
+    assert sum((w - g).values()) <= len(late) and sum((g - w).values()) <= len(late)
+
+
 def test_order_attribute_enrich_stream_final(spark, log):
     base, _, parts = log
     folder = tempfile.mkdtemp(prefix="feedlink-stream-")
