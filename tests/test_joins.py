@@ -104,6 +104,13 @@ def test_matches_are_computed_once(spark, small):
     assert len(band_joins) == 1
 
 
+def test_matches_are_not_shuffled(spark, small):
+    plan = correlate_enrich(spark, small)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("_jk#")]
+    assert "Join" in above
+    assert not any(step in above for step in ("Exchange", "Sort ", "Window"))
+
+
 def test_no_cartesian_or_python_in_join_plans(spark):
     o = spark.createDataFrame([(i, v, at(s)) for i, v, s in ORDERS], "id string, ov int, ots timestamp")
     d = spark.createDataFrame([(i, v, at(s)) for i, v, s in DIAGS], "id string, dv int, dts timestamp")
