@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from feedlink.operators.joins import asof_join, interval_join
-from feedlink.plans.correlate import correlate_enrich
+from feedlink.plans.correlate import asof_left_join, correlate_enrich, order_attribute_enrich
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -111,6 +111,14 @@ def test_matches_are_not_shuffled(spark, small):
     assert not any(step in above for step in ("Exchange", "Sort ", "Window"))
 
 
+def test_lookups_do_not_carry_payloads(spark, small):
+    for job in (asof_left_join, order_attribute_enrich):
+        steps = job(spark, small)._jdf.queryExecution().executedPlan().toString().splitlines()
+        decode, join = (next(i for i, step in enumerate(steps) if name in step) for name in ("ArrowEvalPython", "ShuffledHashJoin"))
+        window = next(i for i, step in enumerate(steps) if "Window" in step)
+        assert decode < join < window
+
+
 def test_no_cartesian_or_python_in_join_plans(spark):
     o = spark.createDataFrame([(i, v, at(s)) for i, v, s in ORDERS], "id string, ov int, ots timestamp")
     d = spark.createDataFrame([(i, v, at(s)) for i, v, s in DIAGS], "id string, dv int, dts timestamp")
