@@ -1,13 +1,16 @@
 """Load generators and format jobs: byte layouts, determinism and round trips."""
 
 import json
+import os
 import re
+import tempfile
 
 from pyspark.sql import functions as F
 
 from feedlink.operators import decode
 from feedlink.plans import formats, generate
 from feedlink.plans.common import Feeds
+from feedlink.sources import topics
 from tests import brute
 from tests.conftest import data_dir
 
@@ -114,3 +117,16 @@ def test_payloads_are_decoded_in_tasks_of_bounded_size(spark, monkeypatch):
     once = decode.once_per_record(log.union(log.where("offset < 1000")))
     sizes = [r["count"] for r in once.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000 and max(sizes) < 150
+
+
+def test_write_topic_takes_long_logs_in_portions(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="feedlink-tests-")
+    log = spark.range(300).selectExpr("cast(cast(id as string) as binary) as key", "cast('x' as binary) as value", "'t' as topic",
+                                      "cast(id % 12 as int) as partition", "id as offset", "timestamp_millis(id) as timestamp")
+    # Every file holds the first 100 records again.
+    for n in range(3):
+        log.where(f"offset < 100 or offset % 3 = {n}").coalesce(1).write.mode("append").parquet(f"{folder}/order_topic.parquet")
+    monkeypatch.setattr(topics, "BATCH_BYTES", 1)
+    written = formats.write_topic(spark, folder, f"{folder}/out")
+    assert len([name for name in os.listdir(f"{folder}/out/data") if name.startswith("batch=")]) == 3
+    assert sorted(r.offset for r in written.collect()) == list(range(300))
