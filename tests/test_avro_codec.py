@@ -5,9 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlink.functions.avro import (avro_decoder, avro_int_array_encoder, avro_string_encoder, decode_batch,
-                                     encode_int_arrays, encode_string_record)
+                                     decode_columns, encode_int_arrays, encode_string_record)
 from feedlink.plans.correlate import encoded_result
 from feedlink.sources.registry import Registry, WriterSchema
 
@@ -127,3 +128,14 @@ def test_attributes_are_encoded_before_they_are_matched(spark, small):
     rows = spark.createDataFrame([("a", True, b"framed"), ("b", False, None)], "id string, found boolean, payload binary")
     rows = rows.coalesce(1).withColumn("ts", F.current_timestamp()).select(*columns).collect()
     assert bytes(rows[0].value) == b"framed" and len(rows[1].value) > 249
+
+
+def test_large_batches_are_decoded_in_parts(spark):
+    class Sizes:
+        spark_type = T.StructType().add("size", "long")
+        reader = staticmethod(lambda column: pa.StructArray.from_arrays([pa.array([len(column)] * len(column), pa.int64())], ["size"]))
+
+    records = spark.range(0, 4000, 1, 1).selectExpr("id", "cast(cast(id as string) as binary) as body")
+    rows = decode_columns(records, {"seen": ("body", Sizes())}, ["id"]).select("id", "seen.size").collect()
+    assert [r.id for r in rows] == list(range(4000))
+    assert max(r.size for r in rows) <= 2000
